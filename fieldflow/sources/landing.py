@@ -70,12 +70,14 @@ def classify_lines(lines: DataFrame, fields: list[str] | None = None) -> DataFra
     """
     fields = sorted(fields or TELEMETRY_FIELDS)
     arr = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(_WRAP_SUFFIX)), _text_struct(fields))
+    # A one-row generator evaluates the parse once; later filters and field reads reuse it.
+    parsed = lines.select("*", F.inline_outer(F.array(F.struct(arr.getItem(0).alias("_j"), F.size(arr).alias("_n")))))
     blank = F.trim(F.col("line"), F.lit(" \t\r\n")) == F.lit("")
-    ok = (F.size(arr) == 2) & arr.getItem(0).isNotNull() & F.col("line").rlike(r"^\s*\{")
+    ok = (F.col("_n") == 2) & F.col("_j").isNotNull() & F.col("line").rlike(r"^\s*\{")
     kind = (F.when(blank, F.lit("blank"))
             .when(F.coalesce(ok, F.lit(False)), F.lit("row"))
             .otherwise(F.lit("malformed")))
-    return lines.withColumn("_j", arr.getItem(0)).withColumn("_kind", kind)
+    return parsed.withColumn("_kind", kind).drop("_n")
 
 
 def typed_fields(field_types: Mapping[str, str], source: str = "_j") -> list[Column]:
