@@ -9,6 +9,7 @@ from fieldflow.jobs import table
 from fieldflow.operators.rules import load_rule_set, reject_counts
 from fieldflow.plans import landing_reports as reports
 from fieldflow.plans.ingest import (
+    file_date_batch,
     IngestTarget,
     ingest_lines,
     input_batch_id,
@@ -117,3 +118,24 @@ def demo_ingest_partitions(spark: SparkSession, tables: str) -> DataFrame:
     _, store = _ingest(spark, tables, "demo")
     keys = store_keys(rules)
     return store.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def ingest_replay_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest every daily batch, replay the first and the last, count the store per batch.
+
+    All batches go in one write (each row carries its file's batch id, and dynamic
+    partition overwrite keeps batches apart), then the replays rewrite only their own
+    partitions. The result shows that replays neither double nor drop rows.
+    """
+    rules = _rules(spark, tables, "telemetry")
+    lines = landing_lines(spark, tables)
+    target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
+    batch = file_date_batch("file_name")
+    key_types = ingest_lines(lines, rules, target, batch)
+    dates = sorted(r["b"] for r in lines.select(batch.alias("b")).distinct().collect() if r["b"] is not None)
+    if dates:
+        replay = lines.where(batch.isin(dates[0], dates[-1]))
+        ingest_lines(replay, rules, target, batch)
+    row_schema = valid_rows(parse_landing(lines), rules).schema
+    store = read_ingested(spark, target, rules, row_schema, key_types)
+    return store.groupBy("_batch", "_time_range", "_type", "_site").agg(F.count(F.lit(1)).alias("rows"))
