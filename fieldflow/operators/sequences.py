@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 
 
+def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join the per-chunk carry on entity and chunk; NULL entity keys match each other."""
+    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"),
+                     *[F.col(x) for x in carry.columns if x not in (*keys, "_chunk")])
+    cond = F.col("_chunk") == F.col("_c_chunk")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    joined = rows.join(c, cond, "left")
+    return joined.drop(*[f"_c_{k}" for k in keys], "_c_chunk")
+
+
 def day_chunk(time_col: str = "_time", size: int = DAY_MS) -> Column:
     """The chunk of an epoch time: ``floor(time / size)``."""
     return F.floor(F.col(time_col) / F.lit(size)).cast("bigint")
@@ -39,7 +50,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
     carry = last.select(*keys, "_chunk", F.lag("_last").over(w_chunks).alias("_carry"))
     w = Window.partitionBy(*keys, "_chunk").orderBy(order)
     inner = staged.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    joined = inner.join(carry, [*keys, "_chunk"], "left")
+    joined = _join_carry(inner, carry, keys)
     first = F.col(f"{prefix}{order}").isNull()
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -61,7 +72,7 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
     carry = per_chunk.select(*keys, "_chunk", F.max("_chunk_max").over(w_chunks).alias("_carry"))
     w = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     inner = staged.withColumn("_inner", F.max(value).over(w))
-    joined = inner.join(carry, [*keys, "_chunk"], "left")
+    joined = _join_carry(inner, carry, keys)
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest(F.col("_inner"), F.col("_carry")).alias(out))
 
