@@ -115,21 +115,26 @@ _OPS = {
 }
 
 
+# Row terms are used as filters, where a NULL result drops the row just as false does, so a
+# comparison with NULL fails. They are left unwrapped so that Parquet can take them as
+# pushed filters (comparisons, IN, StringContains).
+
+
 def compare(field: str, op: str, value: Any) -> Column:
-    """Compare a column with a typed literal; NULL fails the test."""
-    return F.coalesce(_OPS[op](_q(field), F.lit(value)), F.lit(False))
+    """Compare a column with a typed literal; as a filter, NULL fails the test."""
+    return _OPS[op](_q(field), F.lit(value))
 
 
 def in_list(field: str, values: Sequence[Any], negate: bool = False) -> Column:
     """Value-list test. Negated, a value passes only if it differs from every listed value."""
     c = _q(field).isin(list(values))
-    return F.coalesce(~c if negate else c, F.lit(False))
+    return ~c if negate else c
 
 
 def contains_text(field: str, text: str, negate: bool = False) -> Column:
     """Literal substring test (no wildcards: '_' and '%' are plain characters)."""
     c = _q(field).contains(F.lit(text))
-    return F.coalesce(~c if negate else c, F.lit(False))
+    return ~c if negate else c
 
 
 def all_of(conds: Sequence[Column]) -> Column:
