@@ -17,6 +17,8 @@ def _norm(v):
         if math.isnan(f):
             return ("2nan",)
         return ("1num", f)
+    if isinstance(v, dict):
+        return ("3seq", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("3seq", tuple(_norm(x) for x in v))
     if isinstance(v, (dt.date, dt.datetime)):
