@@ -195,3 +195,12 @@ def calendar_bucket(spark: SparkSession, tables: str) -> DataFrame:
 
 
 assert tuple(days_from_cron(CALENDARS["days_1_11_21_31"])) == TEN_DAY_CALENDAR
+
+
+def pad_store_stacked(spark: SparkSession, tables: str) -> DataFrame:
+    """Wells and collectors of pad 17а read together: each type collapsed on its own
+    address, metrics prefixed with the type, rows stacked by column name."""
+    stores = {"well": TypeStore(well_store(spark, tables), WELL_KEYS),
+              "collector": TypeStore(collector_store(spark, tables), COLLECTOR_KEYS)}
+    out = read_store(stores, address="*_pad_num=17а", metrics="adkuWellInputP,adkuVrbPcollector", sep="_")
+    return out.select(*WELL_KEYS, "_time", "collector_adkuVrbPcollector", "well_adkuWellInputP")

@@ -129,9 +129,12 @@ def landing_lines_in_files(lines: DataFrame) -> DataFrame:
     return lines.where(landing_file_filter("file_name"))
 
 
-def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
+def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = False) -> DataFrame:
     """One text scan of ``<path>/*.jsonl``; other files and subdirectories are not read.
 
+    With ``skip_unreadable`` files that vanish or cannot be read are skipped instead of
+    failing the job (off by default, so a lost file is never silent).
+
     Returns ``file_name``, ``line`` and two columns that locate a line inside its file,
     ``_block`` (the split's byte offset) and ``_rid`` (a row id that increases along a
     split). ``number_lines`` turns them into line numbers. A missing or empty directory
@@ -139,7 +142,10 @@ def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = "file_name string, line string, _block bigint, _rid bigint"
     try:
-        raw = spark.read.text(f"{path.rstrip('/')}/*.jsonl")
+        reader = spark.read
+        if skip_unreadable:
+            reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+        raw = reader.text(f"{path.rstrip('/')}/*.jsonl")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)

@@ -154,3 +154,16 @@ def test_partition_predicates_reach_the_scan(spark, scratch):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert [r["_time"] for r in out.collect()] == [150]
+
+
+def test_footer_columns_round_trip(spark, scratch):
+    from fieldflow.plans.catalog import footer_columns, schema_catalog
+    from fieldflow.sources.store import list_files
+
+    root = os.path.join(scratch, "store")
+    df = spark.createDataFrame([("a", 1, 2.0, "x"), ("b", 2, None, "y")], "k string, n long, v double, s string")
+    df.repartition(2).write.partitionBy("k").parquet(root)
+    cols = footer_columns(spark, root).collect()
+    assert {(r["position"], r["column_name"], r["column_type"]) for r in cols} == {(1, "n", "BIGINT"), (2, "v", "DOUBLE"), (3, "s", "STRING")}
+    cat = schema_catalog(list_files(spark, root), footer_columns(spark, root))
+    assert sorted({r["leaf"] for r in cat.collect()}) == ["k=a", "k=b"]
