@@ -167,3 +167,22 @@ def test_footer_columns_round_trip(spark, scratch):
     assert {(r["position"], r["column_name"], r["column_type"]) for r in cols} == {(1, "n", "BIGINT"), (2, "v", "DOUBLE"), (3, "s", "STRING")}
     cat = schema_catalog(list_files(spark, root), footer_columns(spark, root))
     assert sorted({r["leaf"] for r in cat.collect()}) == ["k=a", "k=b"]
+
+
+def test_conflicting_stored_types_fail_naming_the_column(spark, scratch):
+    import pytest
+
+    from fieldflow.plans.catalog import footer_columns, merged_schema, require_consistent
+    from fieldflow.sources.store import list_files
+
+    root = os.path.join(scratch, "store")
+    spark.createDataFrame([(1, 5)], "_time long, v int").write.parquet(os.path.join(root, "_pad_num=1", "_object=скважина_1"))
+    spark.createDataFrame([(2, 6)], "_time long, v long").write.parquet(os.path.join(root, "_pad_num=1", "_object=скважина_2"))
+    listing = list_files(spark, root)
+    merged = merged_schema(listing, footer_columns(spark, root, listing))
+    assert {(r["column_name"], r["column_type"]) for r in merged.collect()} == {("_time", "BIGINT"), ("v", None)}
+    require_consistent(merged, "well", ["_time"])
+    with pytest.raises(ValueError, match="v"):
+        require_consistent(merged, "well", ["_time", "v"])
+    with pytest.raises(Exception):
+        scan_store(spark, root, ["_pad_num", "_object"]).collect()
