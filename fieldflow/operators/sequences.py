@@ -82,12 +82,35 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Colu
 
     One row per run: keys, ``value``, ``start``/``end`` (first and last ``order``) and
     ``length``. ``order`` must be unique within an entity.
+
+    One window pass per (entity, chunk) finds run starts after each chunk's first row and
+    their running maximum. A per-chunk summary (first row, last value, latest inner start)
+    goes through one small window per entity, which decides whether each chunk's first row
+    starts a run and which run start carries in from earlier chunks. One join brings that
+    back, so every row learns the start of its run.
     """
-    prev = with_previous(df.select(*keys, order, value), keys, order, [value], chunk)
-    starts = prev.withColumn(
-        "_start", F.when(F.col(f"prev_{order}").isNull() | ~F.col(f"prev_{value}").eqNullSafe(F.col(value)),
-                         F.col(order)))
-    tagged = with_running_max(starts, keys, order, "_start", "_run", chunk)
-    return tagged.groupBy(*keys, "_run").agg(
+    chunk = chunk if chunk is not None else day_chunk(order)
+    v, t = F.col(value), F.col(order)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    staged = (df.select(*keys, order, value).withColumn("_chunk", chunk)
+              .withColumn("_prev", F.lag(value).over(w))
+              .withColumn("_pos", F.row_number().over(w)))
+    inner_start = F.when((F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(v), t)
+    staged = staged.withColumn("_inner", F.max(inner_start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = staged.groupBy(*keys, "_chunk").agg(
+        F.min(F.struct(t.alias("t"), v.alias("v"))).alias("_first"),
+        F.max(F.struct(t.alias("t"), v.alias("v"))).alias("_last"),
+        F.max("_inner").alias("_chunk_inner"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    prev_last = F.lag(F.col("_last.v")).over(wc)
+    has_prev = F.lag(F.col("_last.t")).over(wc).isNotNull()
+    first_starts = ~has_prev | ~prev_last.eqNullSafe(F.col("_first.v"))
+    chunks = summary.select(*keys, "_chunk", "_first", "_chunk_inner", first_starts.alias("_first_starts"))
+    chunk_max = F.greatest(F.col("_chunk_inner"), F.when(F.col("_first_starts"), F.col("_first.t")))
+    carry = chunks.select(*keys, "_chunk", "_first_starts", F.col("_first.t").alias("_first_t"),
+                          F.max(chunk_max).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    joined = _join_carry(staged, carry, keys)
+    run_start = F.greatest(F.col("_inner"), F.when(F.col("_first_starts"), F.col("_first_t")), F.col("_carry"))
+    return joined.withColumn("_run", run_start).groupBy(*keys, "_run").agg(
         F.max(value).alias(value), F.min(order).alias("start"), F.max(order).alias("end"),
         F.count(F.lit(1)).alias("length")).drop("_run")
