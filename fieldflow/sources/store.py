@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -103,6 +103,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def _key_names() -> Column:
+    dirs = F.slice(F.split("path", "/"), 1, F.size(F.split("path", "/")) - 1)
+    return F.transform(dirs, lambda d: F.substring_index(d, "=", 1))
+
+
 def key_sequences(listing: DataFrame) -> list[list[str]]:
     """The distinct sequences of partition key names above the data files of a listing.
 
@@ -110,9 +115,7 @@ def key_sequences(listing: DataFrame) -> list[list[str]]:
     a handful of short lists, so it is collected.
     """
     data = listing.where(F.col("path").endswith(".parquet"))
-    dirs = F.slice(F.split("path", "/"), 1, F.size(F.split("path", "/")) - 1)
-    names = F.transform(dirs, lambda d: F.substring_index(d, "=", 1))
-    rows = data.select(names.alias("keys")).distinct().collect()
+    rows = data.select(_key_names().alias("keys")).distinct().collect()
     return sorted([list(r["keys"]) for r in rows], key=lambda ks: (len(ks), ks))
 
 
@@ -120,14 +123,24 @@ def read_store_root(spark: SparkSession, root: str, listing: DataFrame | None =
     """Read every stored row under a root that holds several object types and leaf schemas.
 
     Spark refuses one scan over leaves of different depths, so each distinct key
-    sequence is read on its own (a glob of exactly that depth, keys as strings, footers
-    merged) and the scans are stacked by column name.
+    sequence is read on its own (keys as strings, footers merged) and the scans are
+    stacked by column name. Each scan is handed the leaf directories the listing found
+    for its sequence, so Spark lists them in a distributed job instead of expanding a
+    deep glob level by level on the driver.
     """
     listing = listing if listing is not None else list_files(spark, root)
-    frames = []
-    for keys in key_sequences(listing):
-        glob = "/".join([root.rstrip("/")] + [f"{k}=*" for k in keys] + ["*.parquet"])
-        frames.append(scan_store(spark, root, keys, paths=[glob]))
+    leaf = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    data = (listing.where(F.col("path").endswith(".parquet"))
+            .select(leaf.alias("leaf"), _key_names().alias("keys")).distinct().persist())
+    try:
+        frames = []
+        base = qualified(spark, root).rstrip("/")
+        for keys in key_sequences(listing):
+            leaves = [f"{base}/{r['leaf']}" for r in data.where(F.col("keys") == F.array(*[F.lit(k) for k in keys]))
+                      .select("leaf").collect()]
+            frames.append(scan_store(spark, root, keys, paths=leaves))
+    finally:
+        data.unpersist()
     if not frames:
         return spark.createDataFrame([], "_time bigint")
     out = frames[0]
