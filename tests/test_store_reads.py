@@ -186,3 +186,41 @@ def test_conflicting_stored_types_fail_naming_the_column(spark, scratch):
         require_consistent(merged, "well", ["_time", "v"])
     with pytest.raises(Exception):
         scan_store(spark, root, ["_pad_num", "_object"]).collect()
+
+
+def test_pruned_and_unpruned_reads_agree(spark, scratch):
+    rnd = random.Random(11)
+    root = os.path.join(scratch, "store")
+    rows = []
+    for lo in range(0, 1000, 100):
+        for k in ("a", "b"):
+            rows += [(f"{lo}-{lo + 100}", k, lo + rnd.randrange(100), float(rnd.randrange(50))) for _ in range(5)]
+    df = spark.createDataFrame(rows, "_time_range string, k string, _time long, m double")
+    df.write.partitionBy("_time_range", "k").parquet(root)
+    store = scan_store(spark, root, ["_time_range", "k"], "_time long, m double")
+    for _ in range(6):
+        a, b = sorted(rnd.sample(range(1, 1000), 2))
+        pruned = read_store({"t": TypeStore(store, ("_time_range", "k"))}, tws=a, twf=b)
+        unpruned = read_store({"t": TypeStore(store, ("_time_range", "k"))}, bucket_col=None).where(
+            (F.col("_time") >= a) & (F.col("_time") <= b))
+        assert pruned.exceptAll(unpruned).count() == 0 and unpruned.exceptAll(pruned).count() == 0
+
+
+def test_selector_reaches_the_scan(spark, scratch):
+    root = os.path.join(scratch, "store")
+    spark.createDataFrame([("4", "17а", 1), ("4", "7", 2), ("12", "17а", 3)], "d string, p string, _time long") \
+        .write.partitionBy("d", "p").parquet(root)
+    rows = scan_store(spark, root, ["d", "p"], "_time long").where(selector_filter("/d=4/p=17а,07/**"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
+    assert [r["_time"] for r in rows.collect()] == [1]
+
+
+def test_valid_plus_every_reject_is_the_input(spark):
+    from fieldflow.operators.rules import RuleSet, split_valid
+
+    df = spark.createDataFrame([(i % 7, None if i % 5 == 0 else i % 3) for i in range(200)], "a int, b int")
+    rules = RuleSet(enrich=(("c", "a + 1"),), validate=(("a_small", "a < 4"), ("b_set", "b IS NOT NULL")))
+    valid, rejects = split_valid(df, rules, distinct_rejects=False)
+    both = valid.unionByName(rejects).drop("c")
+    assert both.exceptAll(df).count() == 0 and df.exceptAll(both).count() == 0
