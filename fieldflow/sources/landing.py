@@ -41,7 +41,6 @@ TELEMETRY_FIELDS: dict[str, str] = {
 }
 
 TIME_FIELD = "omds_ts"
-LINES_SCHEMA = "file_name string, line_no int, line string"
 
 _WRAP_SUFFIX = ",null]"
 

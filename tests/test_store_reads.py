@@ -224,3 +224,23 @@ def test_valid_plus_every_reject_is_the_input(spark):
     valid, rejects = split_valid(df, rules, distinct_rejects=False)
     both = valid.unionByName(rejects).drop("c")
     assert both.exceptAll(df).count() == 0 and df.exceptAll(both).count() == 0
+
+
+def test_missing_root_gives_an_empty_tree(spark, scratch):
+    from fieldflow.plans.catalog import partition_tree
+    from fieldflow.sources.store import list_files
+
+    listing = list_files(spark, os.path.join(scratch, "no-store"))
+    assert listing.count() == 0
+    assert partition_tree(listing, "fds").count() == 0
+
+
+def test_type_without_requested_metrics_is_an_error_naming_it(spark):
+    import pytest
+
+    wells = spark.createDataFrame([("w", 1, 1.0)], "_well string, _time long, p double")
+    pads = spark.createDataFrame([("x", 1, 2.0)], "_pad string, _time long, q double")
+    stores = {"well": TypeStore(wells, ("_well",)), "pad": TypeStore(pads, ("_pad",))}
+    with pytest.raises(ValueError, match="pad"):
+        read_store(stores, metrics="p")
+    assert read_store({"well": TypeStore(wells, ("_well",))}, metrics="p, unknown").columns == ["_well", "_time", "p"]
