@@ -153,19 +153,24 @@ def lag_features(daily: DataFrame) -> DataFrame:
         "_object", "day", "liquid",
         F.avg("liquid").over(w.rowsBetween(-2, 0)).alias("mean3"),
         F.avg("liquid").over(w.rowsBetween(-6, 0)).alias("mean7"),
+        F.count("liquid").over(w.rowsBetween(-6, 0)).alias("history"),
         F.when(F.lead("day").over(w) == F.date_add("day", 1), F.lead("liquid").over(w)).alias("label"))
 
 
 def liquid_forecast(wells: DataFrame) -> DataFrame:
     """Forecast each well's next-day mean liquid rate with a linear model on recent days.
 
-    Trained on every (well, day) whose next day is known; the forecast is for the day
-    after each well's last day.
+    Trained on every (well, day) with seven days of history whose next day is known, so
+    all training rows mean the same thing; the forecast is for the day after each well's
+    last day.
     """
     feats = lag_features(daily_liquid(wells))
     assembler = VectorAssembler(inputCols=["liquid", "mean3", "mean7"], outputCol="_features")
-    train = assembler.transform(feats.where(F.col("label").isNotNull()))
-    model = LinearRegression(featuresCol="_features", labelCol="label", predictionCol="forecast_liquid").fit(train)
+    train = assembler.transform(feats.where(F.col("label").isNotNull() & (F.col("history") == 7)))
+    # Recent means move together; a tiny ridge term keeps the normal equations solvable
+    # when they are (nearly) collinear, as on a steady trend.
+    model = LinearRegression(featuresCol="_features", labelCol="label", predictionCol="forecast_liquid",
+                             solver="normal", regParam=1e-6).fit(train)
     last = Window.partitionBy("_object")
     latest = feats.withColumn("_last", F.max("day").over(last)).where(F.col("day") == F.col("_last"))
     scored = model.transform(assembler.transform(latest))
