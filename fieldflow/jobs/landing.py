@@ -69,13 +69,14 @@ def approx_daily_devices(spark: SparkSession, tables: str) -> DataFrame:
     return reports.approx_daily_devices(landing_lines(spark, tables))
 
 
-def _rules(spark: SparkSession, tables: str, name: str):
+def load_rules(spark: SparkSession, tables: str, name: str):
+    """The named rule set of the folder's ``ingest_rules`` table."""
     return load_rule_set(table(spark, tables, "ingest_rules"), name)
 
 
 def valid_landing_rows(spark: SparkSession, tables: str, rule_set: str = "telemetry") -> DataFrame:
     """Valid rows of an ingest with the named rule set, computed without writing."""
-    return valid_rows(landing_rows(spark, tables), _rules(spark, tables, rule_set))
+    return valid_rows(landing_rows(spark, tables), load_rules(spark, tables, rule_set))
 
 
 def landing_type_site_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,11 +89,11 @@ def landing_hourly_peaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows each telemetry validate rule rejects, plus rows without an event time."""
-    return reject_counts(landing_rows(spark, tables), _rules(spark, tables, "telemetry"), time_col="omds_ts")
+    return reject_counts(landing_rows(spark, tables), load_rules(spark, tables, "telemetry"), time_col="omds_ts")
 
 
 def _ingest(spark: SparkSession, tables: str, rule_set: str) -> tuple[IngestTarget, DataFrame]:
-    rules = _rules(spark, tables, rule_set)
+    rules = load_rules(spark, tables, rule_set)
     lines = landing_lines(spark, tables)
     target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
     key_types = ingest_lines(lines, rules, target, input_batch_id(lines))
@@ -114,7 +115,7 @@ def ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def demo_ingest_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest with the demo rules and count the rows of every written leaf partition."""
-    rules = _rules(spark, tables, "demo")
+    rules = load_rules(spark, tables, "demo")
     _, store = _ingest(spark, tables, "demo")
     keys = store_keys(rules)
     return store.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
@@ -127,7 +128,7 @@ def ingest_replay_batches(spark: SparkSession, tables: str) -> DataFrame:
     partition overwrite keeps batches apart), then the replays rewrite only their own
     partitions. The result shows that replays neither double nor drop rows.
     """
-    rules = _rules(spark, tables, "telemetry")
+    rules = load_rules(spark, tables, "telemetry")
     lines = landing_lines(spark, tables)
     target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
     batch = file_date_batch("file_name")
