@@ -18,15 +18,11 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the per-chunk carry on entity and chunk; NULL entity keys match each other."""
-    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"),
-                     *[F.col(x) for x in carry.columns if x not in (*keys, "_chunk")])
-    cond = F.col("_chunk") == F.col("_c_chunk")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = rows.join(c, cond, "left")
-    return joined.drop(*[f"_c_{k}" for k in keys], "_c_chunk")
+def _entity(keys: Sequence[str]) -> Column:
+    """One never-NULL column for the entity: a struct of its keys. Struct equality treats
+    NULL fields as equal, so windows, per-chunk tables and the join back can all use the
+    same plain key, and the rows keep one partitioning through the whole operator."""
+    return F.struct(*[F.col(k) for k in keys])
 
 
 def day_chunk(time_col: str = "_time", size: int = DAY_MS) -> Column:
@@ -43,14 +39,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
     """
     chunk = chunk if chunk is not None else day_chunk(order)
     cols = [order, *values]
-    staged = df.withColumn("_chunk", chunk)
-    # Last row of each non-empty chunk, then the last row of the chunk before it.
-    last = staged.groupBy(*keys, "_chunk").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_last"))
-    w_chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = last.select(*keys, "_chunk", F.lag("_last").over(w_chunks).alias("_carry"))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    inner = staged.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    joined = _join_carry(inner, carry, keys)
+    w = Window.partitionBy("_key", "_chunk").orderBy(order)
+    staged = (df.withColumn("_key", _entity(keys)).withColumn("_chunk", chunk)
+              .select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols]))
+    # Last row of each non-empty chunk (same partitioning as the window), then the one before it.
+    last = staged.groupBy("_key", "_chunk").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_last"))
+    carry = last.select("_key", "_chunk", F.lag("_last").over(Window.partitionBy("_key").orderBy("_chunk")).alias("_carry"))
+    joined = staged.join(carry, ["_key", "_chunk"], "left")
     first = F.col(f"{prefix}{order}").isNull()
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -66,15 +61,14 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
     this is the latest value so far.
     """
     chunk = chunk if chunk is not None else day_chunk(order)
-    staged = df.withColumn("_chunk", chunk)
-    per_chunk = staged.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
-    w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*keys, "_chunk", F.max("_chunk_max").over(w_chunks).alias("_carry"))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = staged.withColumn("_inner", F.max(value).over(w))
-    joined = _join_carry(inner, carry, keys)
-    return joined.select(*[F.col(c) for c in df.columns],
-                         F.greatest(F.col("_inner"), F.col("_carry")).alias(out))
+    w = Window.partitionBy("_key", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = (df.withColumn("_key", _entity(keys)).withColumn("_chunk", chunk)
+              .withColumn("_inner", F.max(value).over(w)))
+    per_chunk = staged.groupBy("_key", "_chunk").agg(F.max(value).alias("_chunk_max"))
+    w_chunks = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select("_key", "_chunk", F.max("_chunk_max").over(w_chunks).alias("_carry"))
+    joined = staged.join(carry, ["_key", "_chunk"], "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.greatest(F.col("_inner"), F.col("_carry")).alias(out))
 
 
 def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column | None = None) -> DataFrame:
@@ -91,26 +85,26 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Colu
     """
     chunk = chunk if chunk is not None else day_chunk(order)
     v, t = F.col(value), F.col(order)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    staged = (df.select(*keys, order, value).withColumn("_chunk", chunk)
+    w = Window.partitionBy("_key", "_chunk").orderBy(order)
+    staged = (df.select(*keys, order, value).withColumn("_key", _entity(keys)).withColumn("_chunk", chunk)
               .withColumn("_prev", F.lag(value).over(w))
               .withColumn("_pos", F.row_number().over(w)))
     inner_start = F.when((F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(v), t)
     staged = staged.withColumn("_inner", F.max(inner_start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = staged.groupBy(*keys, "_chunk").agg(
+    summary = staged.groupBy("_key", "_chunk").agg(
         F.min(F.struct(t.alias("t"), v.alias("v"))).alias("_first"),
         F.max(F.struct(t.alias("t"), v.alias("v"))).alias("_last"),
         F.max("_inner").alias("_chunk_inner"))
-    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    wc = Window.partitionBy("_key").orderBy("_chunk")
     prev_last = F.lag(F.col("_last.v")).over(wc)
     has_prev = F.lag(F.col("_last.t")).over(wc).isNotNull()
     first_starts = ~has_prev | ~prev_last.eqNullSafe(F.col("_first.v"))
-    chunks = summary.select(*keys, "_chunk", "_first", "_chunk_inner", first_starts.alias("_first_starts"))
+    chunks = summary.select("_key", "_chunk", "_first", "_chunk_inner", first_starts.alias("_first_starts"))
     chunk_max = F.greatest(F.col("_chunk_inner"), F.when(F.col("_first_starts"), F.col("_first.t")))
-    carry = chunks.select(*keys, "_chunk", "_first_starts", F.col("_first.t").alias("_first_t"),
+    carry = chunks.select("_key", "_chunk", "_first_starts", F.col("_first.t").alias("_first_t"),
                           F.max(chunk_max).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = _join_carry(staged, carry, keys)
+    joined = staged.join(carry, ["_key", "_chunk"], "left")
     run_start = F.greatest(F.col("_inner"), F.when(F.col("_first_starts"), F.col("_first_t")), F.col("_carry"))
-    return joined.withColumn("_run", run_start).groupBy(*keys, "_run").agg(
+    return joined.withColumn("_run", run_start).groupBy("_key", *keys, "_run").agg(
         F.max(value).alias(value), F.min(order).alias("start"), F.max(order).alias("end"),
-        F.count(F.lit(1)).alias("length")).drop("_run")
+        F.count(F.lit(1)).alias("length")).drop("_run", "_key")
