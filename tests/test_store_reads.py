@@ -244,3 +244,20 @@ def test_type_without_requested_metrics_is_an_error_naming_it(spark):
     with pytest.raises(ValueError, match="pad"):
         read_store(stores, metrics="p")
     assert read_store({"well": TypeStore(wells, ("_well",))}, metrics="p, unknown").columns == ["_well", "_time", "p"]
+
+
+def test_global_numbering_across_partitions_matches_sorting(spark):
+    from fieldflow.operators.ordering import sequence_number
+
+    rnd = random.Random(23)
+    values = [(rnd.randrange(100000), rnd.choice(["a", "b", None])) for _ in range(5000)]
+    df = spark.createDataFrame(values, "v long, s string").distinct()
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = sequence_number(df, [F.col("v"), F.col("s")], "n").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    want = sorted(set(values), key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    assert [(r["v"], r["s"]) for r in sorted(out, key=lambda r: r["n"])] == want
+    assert [r["n"] for r in out] == list(range(1, len(want) + 1))
