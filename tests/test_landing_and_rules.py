@@ -133,3 +133,21 @@ def test_landing_reports_on_hand_made_lines(spark):
     assert (stats["lines"], stats["blank"], stats["malformed"], stats["no_own_time"]) == (9, 1, 3, 3)
     late = reports.late_rows(lines_df(spark)).collect()
     assert [r["line_no"] for r in late] == [8]  # omds_ts = 0 is late; filled times never are
+
+
+def test_line_numbers_are_exact_when_files_are_split(spark, scratch):
+    from fieldflow.sources.landing import number_lines
+
+    # Made-up file: every seventh line is truncated, so its number can be checked.
+    lines = [('{"omds_uid": "dev-%04d", "omds_hash": %d, "note": "%s"}' % (i, i, "x" * (i % 50)))
+             if i % 7 else '{"omds_uid": "dev-%04d", "omds_h' % i for i in range(1, 801)]
+    write_files(scratch, {"1605593222.5.jsonl": "\n".join(lines) + "\n"})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        text = read_landing_text(spark, scratch)
+        assert text.rdd.getNumPartitions() > 5
+        bad = number_lines(malformed_lines(text), text).select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["line_no"], r["line"]) for r in bad) == [(i, lines[i - 1]) for i in range(7, 801, 7)]
