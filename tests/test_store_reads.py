@@ -186,6 +186,12 @@ def test_conflicting_stored_types_fail_naming_the_column(spark, scratch):
         require_consistent(merged, "well", ["_time", "v"])
     with pytest.raises(Exception):
         scan_store(spark, root, ["_pad_num", "_object"]).collect()
+    from fieldflow.plans.catalog import read_checked
+
+    keys = ["_pad_num", "_object"]
+    assert sorted(r["_time"] for r in read_checked(spark, root, keys, merged, "well", ["_time"]).collect()) == [1, 2]
+    with pytest.raises(ValueError, match="Field v"):
+        read_checked(spark, root, keys, merged, "well", ["_time", "v"])
 
 
 def test_pruned_and_unpruned_reads_agree(spark, scratch):
