@@ -267,3 +267,22 @@ def test_global_numbering_across_partitions_matches_sorting(spark):
     want = sorted(set(values), key=lambda r: (r[0], r[1] is not None, r[1] or ""))
     assert [(r["v"], r["s"]) for r in sorted(out, key=lambda r: r["n"])] == want
     assert [r["n"] for r in out] == list(range(1, len(want) + 1))
+
+
+def test_compaction_rewrites_only_leaves_with_several_files(spark, scratch):
+    import glob as globmod
+
+    from fieldflow.plans.maintenance import compact_store
+
+    root = os.path.join(scratch, "store")
+    rows = [("a", i, float(i)) for i in range(20)] + [("b", 100, 1.0)]
+    df = spark.createDataFrame(rows, "k string, _time long, v double")
+    df.where("k = 'a'").repartition(3).write.partitionBy("k").parquet(root)
+    df.where("k = 'b'").coalesce(1).write.mode("append").partitionBy("k").parquet(root)
+    before_b = sorted(globmod.glob(os.path.join(root, "k=b", "*.parquet")))
+    assert len(globmod.glob(os.path.join(root, "k=a", "*.parquet"))) == 3
+    assert compact_store(spark, root, ["k"], None) == 1
+    assert len(globmod.glob(os.path.join(root, "k=a", "*.parquet"))) == 1
+    assert sorted(globmod.glob(os.path.join(root, "k=b", "*.parquet"))) == before_b
+    back = scan_store(spark, root, ["k"], "_time long, v double")
+    assert back.exceptAll(df.select("k", "_time", "v")).count() == 0 and df.select("k", "_time", "v").exceptAll(back).count() == 0
