@@ -286,3 +286,17 @@ def test_compaction_rewrites_only_leaves_with_several_files(spark, scratch):
     assert sorted(globmod.glob(os.path.join(root, "k=b", "*.parquet"))) == before_b
     back = scan_store(spark, root, ["k"], "_time long, v double")
     assert back.exceptAll(df.select("k", "_time", "v")).count() == 0 and df.select("k", "_time", "v").exceptAll(back).count() == 0
+
+
+def test_retention_reports_expired_buckets_and_reads_past_them(spark, scratch):
+    from fieldflow.plans.maintenance import expired_partitions, retained
+    from fieldflow.sources.store import list_files
+
+    root = os.path.join(scratch, "store")
+    rows = [("0-100", 50), ("100-200", 150), ("200-300", 250), ("200-300", 260)]
+    spark.createDataFrame(rows, "_time_range string, _time long").write.partitionBy("_time_range").parquet(root)
+    expired = sorted(r["partition"] for r in expired_partitions(list_files(spark, root), 200).collect())
+    assert expired == ["_time_range=0-100", "_time_range=100-200"]
+    kept = retained(scan_store(spark, root, ["_time_range"], "_time long"), 200)
+    assert sorted(r["_time"] for r in kept.collect()) == [250, 260]
+    assert "PartitionFilters: []" not in kept._jdf.queryExecution().executedPlan().toString()
