@@ -73,3 +73,20 @@ def test_forecast_recovers_a_linear_trend(spark):
     got = {r["_object"]: r["forecast_liquid"] for r in liquid_forecast(df).collect()}
     # A persistence forecast would be off by the daily step (0.5 to 2).
     assert abs(got["w0"] - 39.0) < 0.05 and abs(got["w1"] - 108.0) < 0.05 and abs(got["w2"] - 44.5) < 0.05
+
+
+def test_forecast_beats_persistence_on_held_out_days(spark, data_dir):
+    from fieldflow.plans.models import daily_liquid, liquid_forecast
+
+    wells = spark.read.parquet(os.path.join(data_dir, "sf0.01", "well_store.parquet"))
+    daily = daily_liquid(wells)
+    last = daily.groupBy("_object").agg(F.max("day").alias("d"))
+    held = daily.join(last, "_object").where(F.col("day") == F.col("d")).select("_object", "day", F.col("liquid").alias("actual"))
+    day = F.make_date(F.col("_year").cast("int"), F.col("_month").cast("int"), F.col("_day").cast("int"))
+    history = wells.join(last, "_object").where(day < F.col("d")).drop("d")
+    fc = liquid_forecast(history).withColumnRenamed("forecast_day", "day")
+    r = fc.join(held, ["_object", "day"]).agg(
+        F.avg(F.abs(F.col("forecast_liquid") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("last_liquid") - F.col("actual"))).alias("persistence"), F.count(F.lit(1)).alias("n")).first()
+    assert r["n"] > 10
+    assert r["model"] < r["persistence"]
