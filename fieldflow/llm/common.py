@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fieldflow.session import work_path
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 """Distinct words a Python worker remembers before it starts afresh; bounds its memory."""
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRIE_NODES = 1_000_000
+TRIE_NODES = 2_000_000
 """Nodes a task keeps before it starts a new trie; bounds its memory."""
 
 WORD_START = "▁"
@@ -37,21 +37,23 @@ class PieceTrie:
 
     def __init__(self, piece_scores: dict[str, float]):
         self.pieces = piece_scores
-        self.longest = max(map(len, piece_scores), default=1)
+        # Every ending of a piece: text that ends otherwise, and all longer text, holds no piece at its end.
+        self.endings = {piece[k:] for piece in piece_scores for k in range(len(piece))}
         self.unknown = min(piece_scores.values(), default=0.0) - 10.0
         self.clear()
 
     def clear(self) -> None:
-        self.edges: dict[tuple[int, str], int] = {}
+        self.edges: dict[int, int] = {}  # by node and character, as one number
         self.scores, self.counts, self.words = [0.0], [0], {}
 
     def insert(self, word: str) -> int:
         """Insert a word; returns, and stores at its end, the tokens of its best segmentation."""
         path = [0]
         for end, char in enumerate(word, 1):
-            node = self.edges.get((path[-1], char))
+            edge = path[-1] << 21 | ord(char)
+            node = self.edges.get(edge)
             if node is None:
-                node = self.edges[path[-1], char] = len(self.scores)
+                node = self.edges[edge] = len(self.scores)
                 self._score(word, end, path)
             path.append(node)
         self.words[word] = self.counts[path[-1]]
@@ -61,7 +63,9 @@ class PieceTrie:
         # A character without a piece of its own costs one token per UTF-8 byte.
         size = len(word[end - 1].encode())
         best, count = self.scores[path[end - 1]] + self.unknown * size, self.counts[path[end - 1]] + size
-        for start in range(max(0, end - self.longest), end):
+        for start in range(end - 1, -1, -1):
+            if word[start:end] not in self.endings:
+                break
             score = self.pieces.get(word[start:end])
             if score is not None and self.scores[path[start]] + score > best:
                 best, count = self.scores[path[start]] + score, self.counts[path[start]] + 1

@@ -1,25 +1,62 @@
 """Fast tokenization with a public word-level BPE vocabulary.
 
-The vocabulary's rules split texts at white space before anything else, so each word
-is tokenized once and its ids are reused wherever it occurs.
+The vocabulary's rules lower-case texts and split them, at white space and between letters,
+digits and other characters, before anything is merged. So the tokenizers library encodes
+each distinct part once, and its ids are reused wherever it occurs.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 from fieldflow.llm.common import CACHE_WORDS
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class _Encoder:
+    """Ids of words, and of the parts of words, as far as they are known in this process."""
 
-    return Tokenizer.from_str(definition), {}
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.whole, self.merger = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(split).findall
+        self.special = [token["content"].encode() for token in json.loads(definition)["added_tokens"]]
+        # Parts are normalized and split already.
+        self.merger.normalizer = None
+        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        split = [self.split(w.decode() if w.isascii() else self.whole.normalizer.normalize_str(w.decode())) for w in words]
+        new = list(set().union(*split) - self.parts.keys())
+        for part, found in zip(new, self.merger.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, parts in zip(words, split):
+            self.words[word] = b"".join([self.parts[p] for p in parts])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        raw = [t.encode() if t else b"" for t in texts]
+        plain = [not any(s in r for s in self.special) for r in raw]
+        words = [r.lower().split() if p else [] for r, p in zip(raw, plain)]  # in bytes, only ASCII letters and white space count
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
+        if len(self.parts) > CACHE_WORDS:
+            self.parts.clear()
+        self.learn(list(set().union(*words) - self.words.keys()))
+        return [b"".join(map(self.words.__getitem__, w)) if p else
+                np.array(self.whole.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                for t, w, p in zip(texts, words, plain)]
+
+
+_encoder = lru_cache(maxsize=2)(_Encoder)
 
 
 class WordTokenizer:
@@ -38,14 +75,4 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null gives none."""
-        tokenizer, known = _tokenizer(self.definition)
-        words = [t.encode().split() if t else [] for t in texts]  # bytes split at ASCII white space only
-        new = list(set().union(*words) - known.keys())
-        if len(known) + len(new) > CACHE_WORDS:
-            known.clear()
-            new = list(set().union(*words))
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        return _encoder(self.definition).encode(texts)
