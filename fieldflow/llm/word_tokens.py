@@ -17,46 +17,56 @@ import regex
 from fieldflow.llm.common import CACHE_WORDS
 
 
-class _Encoder:
-    """Ids of words, and of the parts of words, as far as they are known in this process."""
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
+
+class _Parts(dict):
+    """Ids of the parts of words, encoded as they are first asked for."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole, self.merger = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(split).findall
-        self.special = [token["content"].encode() for token in json.loads(definition)["added_tokens"]]
-        # Parts are normalized and split already.
-        self.merger.normalizer = None
-        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        split = [self.split(w.decode() if w.isascii() else self.whole.normalizer.normalize_str(w.decode())) for w in words]
-        new = list(set().union(*split) - self.parts.keys())
-        for part, found in zip(new, self.merger.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, parts in zip(words, split):
-            self.words[word] = b"".join([self.parts[p] for p in parts])
+        self.merge = Tokenizer.from_str(definition).model.tokenize
+        self.byte_names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        raw = [t.encode() if t else b"" for t in texts]
-        plain = [not any(s in r for s in self.special) for r in raw]
-        words = [r.lower().split() if p else [] for r, p in zip(raw, plain)]  # in bytes, only ASCII letters and white space count
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        if len(self.parts) > CACHE_WORDS:
-            self.parts.clear()
-        self.learn(list(set().union(*words) - self.words.keys()))
-        return [b"".join(map(self.words.__getitem__, w)) if p else
-                np.array(self.whole.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
-                for t, w, p in zip(texts, words, plain)]
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        # A byte-level vocabulary names each byte by a character; printable ASCII stands for itself.
+        named = part if part.isascii() and part.isprintable() else self.byte_names(part)[0][0]
+        found = self[part] = _packed([token.id for token in self.merge(named)])
+        return found
+
+
+class _Words(dict):
+    """Ids of words, put together from their parts as they are first asked for."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        rules = json.loads(definition)
+        self.tokenizer, self.parts = Tokenizer.from_str(definition), _Parts(definition)
+        self.split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.special = [token["content"].encode() for token in rules["added_tokens"]]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        text = word.decode()
+        parts = self.split(text if word.isascii() else self.tokenizer.normalizer.normalize_str(text))
+        found = self[word] = b"".join([self.parts[p] for p in parts])
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        raw = text.encode() if text else b""
+        if any(special in raw for special in self.special):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, raw.lower().split()))  # in bytes, only ASCII letters and white space count
 
 
-_encoder = lru_cache(maxsize=2)(_Encoder)
+_words = lru_cache(maxsize=2)(_Words)
 
 
 class WordTokenizer:
@@ -75,4 +85,4 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null gives none."""
-        return _encoder(self.definition).encode(texts)
+        return [*map(_words(self.definition).encode, texts)]
