@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 
 from fieldflow.llm.common import CACHE_WORDS
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Parts(dict):
@@ -55,8 +55,14 @@ class _Words(dict):
         if len(self) >= CACHE_WORDS:
             self.clear()
         text = word.decode()
-        parts = self.split(text if word.isascii() else self.tokenizer.normalizer.normalize_str(text))
-        found = self[word] = b"".join([self.parts[p] for p in parts])
+        if word.isalpha():  # ASCII letters only: one part
+            found = self.parts[text]
+        elif word[:-1].isalpha() and word[-1:] in b".,!?;:|":
+            found = self.parts[text[:-1]] + self.parts[text[-1]]
+        else:
+            parts = self.split(text if word.isascii() else self.tokenizer.normalizer.normalize_str(text))
+            found = b"".join([self.parts[p] for p in parts])
+        self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
