@@ -8,6 +8,7 @@ logarithmic time, so a pre-token of any length takes O(n log n).
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -80,10 +81,22 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(rank_file: bytes) -> tuple[dict[bytes, int], dict[str, bytes], dict[int, bytes]]:
-    ranks = parse_ranks(rank_file)
-    return ranks, {}, {r: t for t, r in ranks.items()}
+class _Pieces(dict):
+    """Ids of pre-tokens, merged as they are first asked for."""
+
+    def __init__(self, rank_file: bytes):
+        self.ranks = parse_ranks(rank_file)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        ids = merge_bytes(piece.encode(), self.ranks)
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+_pieces = lru_cache(maxsize=2)(_Pieces)
 
 
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -96,23 +109,12 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTE
         rank_file = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, known, _ = _vocabulary(rank_file)
-        find = regex.compile(pattern).findall
-
-        def ids(text: str | None) -> bytes:
-            pieces = find(text or "")
-            for piece in set(pieces) - known.keys():
-                known[piece] = np.array(merge_bytes(piece.encode(), ranks), dtype="<u4").tobytes()
-            found = b"".join(map(known.__getitem__, pieces))
-            if len(known) > CACHE_WORDS:
-                known.clear()
-            return found
-
+        merged, find = _pieces(rank_file).__getitem__, regex.compile(pattern).findall
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([ids(t.as_py()) for t in part.column(1)], pa.binary())], ["doc_id", "ids"])
+                    [part.column(0), pa.array([b"".join(map(merged, find(t.as_py() or ""))) for t in part.column(1)], pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
@@ -123,7 +125,7 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         rank_file = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _vocabulary(rank_file)[2].__getitem__
+        token = _pieces(rank_file).tokens.__getitem__
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
