@@ -96,7 +96,9 @@ class _Pieces(dict):
         return found
 
 
-_pieces = lru_cache(maxsize=2)(_Pieces)
+@lru_cache(maxsize=2)
+def _pieces(rank_file: bytes) -> _Pieces:
+    return _Pieces(rank_file)
 
 
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
