@@ -103,6 +103,8 @@ def days_from_cron(cron: str) -> list[int]:
         raise ValueError(f"not a Quartz cron expression: {cron!r}")
     if fields[:3] != ["0", "0", "0"]:
         raise ValueError(f"calendar boundaries must fall on midnight: {cron!r}")
+    if any(f not in ("*", "?") for f in fields[4:]):
+        raise ValueError(f"a day-of-month calendar can't limit months, weekdays or years: {cron!r}")
     days: set[int] = set()
     for part in fields[3].split(","):
         m = re.fullmatch(r"(\*|\d+)(?:-(\d+))?(?:/(\d+))?", part.strip())

@@ -140,3 +140,12 @@ def ingest_replay_batches(spark: SparkSession, tables: str) -> DataFrame:
     row_schema = valid_rows(parse_landing(lines), rules).schema
     store = read_ingested(spark, target, rules, row_schema, key_types)
     return store.groupBy("_batch", "_time_range", "_type", "_site").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest every daily batch twice; returns the malformed lines the quarantine then holds."""
+    rules = load_rules(spark, tables, "telemetry")
+    target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
+    for _ in range(2):
+        ingest_lines(landing_lines(spark, tables), rules, target, file_date_batch("file_name"))
+    return read_quarantine(spark, target, "malformed")

@@ -103,6 +103,10 @@ def well_reading_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return W.well_reading_gaps(well_store(spark, tables))
 
 
+def well_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
+    return W.well_daily_volume(well_store(spark, tables))
+
+
 def hourly_resample_ffill(spark: SparkSession, tables: str) -> DataFrame:
     return W.hourly_resample_ffill(well_store(spark, tables))
 

@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldflow.operators.observations import readings
-from fieldflow.plans.wells import DAY_LABELS, clean
+from fieldflow.plans.wells import DAY_LABELS, clean, null_safe_join
 
 PROFILE_FEATURES = ("adkuWellInputP", "adkuWellZatrubP", "adkuWellLiquidDebit")
 STATUS_FEATURES = ("adkuWellInputP", "adkuWellZatrubP", "adkuWellBufferP", "adkuWellInputT", "adkuWellUstT")
@@ -55,8 +55,7 @@ def _assign(cols: Sequence[str], centres: list[list[float]]) -> tuple[Column, Co
     return cluster, best
 
 
-def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, key: str = "_object",
-           max_iter: int = 100) -> DataFrame:
+def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, key: str = "_object") -> DataFrame:
     """Lloyd's k-means with the first ``k`` points by ``key`` as initial centres.
 
     Each round assigns points to the nearest centre and moves each centre to its
@@ -68,7 +67,8 @@ def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, key: str = "_obje
     pts = points.select(key, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = [[float(r[c]) for c in cols] for r in pts.orderBy(key).limit(k).collect()]
-        for _ in range(max_iter):
+        changed = 1
+        while changed:
             cluster, _ = _assign(cols, centres)
             means = pts.groupBy(cluster.alias("c")).agg(*[F.avg(c).alias(c) for c in cols]).collect()
             new = [list(c) for c in centres]
@@ -77,8 +77,6 @@ def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, key: str = "_obje
             moved, _ = _assign(cols, new)
             changed = pts.where(cluster != moved).limit(1).count()
             centres = new
-            if changed == 0:
-                break
     finally:
         pts.unpersist()
     cluster, dist = _assign(cols, centres)
@@ -103,34 +101,37 @@ def well_profiles(wells: DataFrame, k: int = 4) -> DataFrame:
 
 # Status classifier ---------------------------------------------------------------------------
 
-def status_training_set(wells: DataFrame, features: Sequence[str] = STATUS_FEATURES) -> DataFrame:
-    """Readings with a known status; fault codes and NaN in features become missing values."""
-    r = readings(wells, ["adkuWellStatus", *features]).where(F.col("adkuWellStatus").isNotNull()
-                                                              & ~F.isnan("adkuWellStatus"))
-    return r.select("_object", "_time", F.col("adkuWellStatus").alias("status"),
-                    *[clean(f).alias(f) for f in features])
+def status_readings(rows: DataFrame, features: Sequence[str] = STATUS_FEATURES) -> DataFrame:
+    """One row per well and instant with its status and features; faults and NaN become missing values.
+
+    ``<feature>_d`` is a feature's distance from its well's own mean, as each well has its own level.
+    """
+    r = readings(rows, ["adkuWellStatus", *features]).select(
+        "_object", "_time", F.nanvl("adkuWellStatus", F.lit(None)).alias("status"), *[clean(f).alias(f) for f in features])
+    means = r.groupBy("_object").agg(*[F.avg(f).alias(f"{f}_m") for f in features])
+    return null_safe_join(r, means, ["_object"]).select(
+        "_object", "_time", "status", *features, *[(F.col(f) - F.col(f"{f}_m")).alias(f"{f}_d") for f in features])
 
 
-def status_classifier(wells: DataFrame, features: Sequence[str] = STATUS_FEATURES, test_fraction: float = 0.2,
-                      seed: int = 7, trees: int = 30, depth: int = 8) -> DataFrame:
-    """Train a random forest on readings with known status and predict every such reading.
+def status_classifier(rows: DataFrame, held_out_from: int, features: Sequence[str] = STATUS_FEATURES,
+                      seed: int = 7, trees: int = 40, depth: int = 10) -> DataFrame:
+    """Predict the status of every reading, also where it is unknown.
 
-    Missing feature values are imputed with the training medians. Rows carry ``split``
-    ('train' or 'test'), so held-out accuracy is ``avg(predicted = status)`` over 'test'.
+    A random forest learns from readings before ``held_out_from`` (epoch milliseconds) whose
+    status is known; missing features take the training medians. Accuracy on unseen readings is
+    ``avg(predicted = status)`` where ``held_out``.
     """
-    data = status_training_set(wells, features)
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    imputed = [f"{f}_i" for f in features]
-    pipeline = Pipeline(stages=[
-        Imputer(inputCols=list(features), outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=imputed, outputCol="_features"),
+    inputs = [*features, *[f"{f}_d" for f in features]]
+    data = status_readings(rows, features).withColumn("held_out", F.col("_time") >= held_out_from).persist(StorageLevel.DISK_ONLY)
+    known = F.col("status").isNotNull() & ~F.col("held_out")
+    medians = data.where(known).agg(*[F.percentile_approx(f, 0.5).alias(f) for f in inputs]).first().asDict()
+    filled = data.fillna({f: 0.0 if m is None else m for f, m in medians.items()})
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="_features"),
         RandomForestClassifier(featuresCol="_features", labelCol="status", predictionCol="predicted",
                                numTrees=trees, maxDepth=depth, seed=seed),
-    ])
-    model = pipeline.fit(train)
-    scored = (model.transform(train.withColumn("split", F.lit("train")))
-              .unionByName(model.transform(test.withColumn("split", F.lit("test")))))
-    return scored.select("_object", "_time", "status", "predicted", "split")
+    ]).fit(filled.where(known))
+    return model.transform(filled).select("_object", "_time", "status", "held_out", "predicted")
 
 
 # Next-day liquid rate -------------------------------------------------------------------------

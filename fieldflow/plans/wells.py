@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldflow.functions.buckets import DEFAULT_TZ, local_date, local_midnight
 from fieldflow.operators.observations import readings
 from fieldflow.operators.sequences import runs, with_previous
 
@@ -91,6 +92,13 @@ def collector_pressure_daily(collectors: DataFrame) -> DataFrame:
                  F.max("adkuVrbPcollector").alias("max_p"), F.avg("adkuVrbPcollector").alias("avg_p")))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL; the key columns come from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    condition = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, condition, how).drop(*[f"_right_{k}" for k in keys])
+
+
 PAD_KEYS = ("_deposit", "_pad_num", "_time")
 
 
@@ -100,8 +108,7 @@ def well_collector_pressure_drop(wells: DataFrame, collectors: DataFrame) -> Dat
          .where(F.col("well_input_p").isNotNull()))
     c = (collectors.groupBy(*PAD_KEYS).agg(F.max("adkuVrbPcollector").alias("collector_p"))
          .where(F.col("collector_p").isNotNull()))
-    # Both sides are already hash-partitioned on the keys by their aggregation.
-    return (c.join(w, list(PAD_KEYS), "inner")
+    return (null_safe_join(c, w, PAD_KEYS)
             .select(*PAD_KEYS, "collector_p", "well_input_p",
                     (F.col("collector_p") - F.col("well_input_p")).alias("drop")))
 
@@ -133,7 +140,7 @@ def pressure_outliers(wells: DataFrame, k: float = 3.0) -> DataFrame:
     # The statistics table has one row per well; AQE broadcasts it when it is small and
     # splits a hot well's partition otherwise.
     z = (F.col("v") - F.col("mean")) / F.col("std")
-    return (r.join(stats, "_object")
+    return (null_safe_join(r, stats, ["_object"])
             .where((F.col("std") > 0) & (F.abs(F.col("v") - F.col("mean")) > k * F.col("std")))
             .select("_object", "_time", F.col("v").alias("input_p"), z.alias("z")))
 
@@ -261,6 +268,23 @@ def hourly_resample_ffill(wells: DataFrame) -> DataFrame:
     span = hourly.groupBy("_object").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = span.select("_object", F.explode(F.sequence("lo", "hi", F.lit(HOUR_MS))).alias("hour"))
     w = Window.partitionBy("_object").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return (grid.join(hourly, ["_object", "hour"], "left")
+    return (null_safe_join(grid, hourly, ["_object", "hour"], "left")
             .select("_object", "hour", F.last("_last", ignorenulls=True).over(w).alias("input_p"),
                     F.col("_last").isNotNull().alias("fresh")))
+
+
+def well_daily_volume(wells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Liquid volume per well and local day: each rate holds until the well's next one.
+
+    A rate that holds across midnight counts in every day it covers.
+    """
+    r = readings(wells, ["adkuWellLiquidDebit"]).select("_object", "_time", clean("adkuWellLiquidDebit").alias("rate"))
+    held = with_previous(r.where("rate IS NOT NULL"), ["_object"], "_time", ["rate"]).where("prev__time IS NOT NULL")
+    day = lambda c: local_date(F.floor(c / 1000), tz)
+    midnight = lambda c: local_midnight(c, tz) * 1000
+    days = F.sequence(day(F.col("prev__time")), day(F.col("_time") - 1))
+    spans = held.select("_object", "prev_rate", "prev__time", "_time", F.explode(days).alias("d"))
+    covered = F.least("_time", midnight(F.date_add("d", 1))) - F.greatest("prev__time", midnight(F.col("d")))
+    return (spans.select("_object", F.col("d").cast("string").alias("day"), "prev_rate", covered.alias("ms"))
+            .groupBy("_object", "day")
+            .agg((F.sum(F.col("prev_rate") * F.col("ms")) / DAY_MS).alias("volume"), (F.sum("ms") / HOUR_MS).alias("covered_hours")))

@@ -43,6 +43,7 @@ TELEMETRY_FIELDS: dict[str, str] = {
 TIME_FIELD = "omds_ts"
 
 _WRAP_SUFFIX = ",null]"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def landing_file_filter(file_name: Column | str = "file_name") -> Column:
@@ -68,11 +69,12 @@ def classify_lines(lines: DataFrame, fields: list[str] | None = None) -> DataFra
     ``lines`` needs a ``line`` column; all other columns pass through.
     """
     fields = sorted(fields or TELEMETRY_FIELDS)
-    arr = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(_WRAP_SUFFIX)), _text_struct(fields))
+    arr = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(_WRAP_SUFFIX)), _text_struct(fields), _STRICT)
     # A one-row generator evaluates the parse once; later filters and field reads reuse it.
     parsed = lines.select("*", F.inline_outer(F.array(F.struct(arr.getItem(0).alias("_j"), F.size(arr).alias("_n")))))
     blank = F.trim(F.col("line"), F.lit(" \t\r\n")) == F.lit("")
-    ok = (F.col("_n") == 2) & F.col("_j").isNotNull() & F.col("line").rlike(r"^\s*\{")
+    # The object's own brace must close the line, or text like {"a":1},null] would pass in the wrapping array.
+    ok = (F.col("_n") == 2) & F.col("_j").isNotNull() & F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$")
     kind = (F.when(blank, F.lit("blank"))
             .when(F.coalesce(ok, F.lit(False)), F.lit("row"))
             .otherwise(F.lit("malformed")))

@@ -8,6 +8,7 @@ such as ``07`` or ``01`` keep their text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,9 +46,22 @@ def append_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
      .partitionBy(*keys).parquet(path))
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write an unpartitioned Parquet table, replacing the target."""
-    df.write.mode("overwrite").parquet(path)
+def append_new(df: DataFrame, path: str) -> None:
+    """Append the distinct rows of ``df`` that an unpartitioned table does not hold yet.
+
+    Appending the same rows again, or retrying after a failure, changes nothing.
+    """
+    spark = df.sparkSession
+    new = df.distinct()
+    if path_exists(spark, path):
+        new = new.subtract(spark.read.schema(df.schema).parquet(path))
+    new.write.mode("append").parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def string_keys_schema(data_schema: T.StructType, keys: Sequence[str],
@@ -119,31 +133,25 @@ def key_sequences(listing: DataFrame) -> list[list[str]]:
     return sorted([list(r["keys"]) for r in rows], key=lambda ks: (len(ks), ks))
 
 
+def path_keys(path: Column, keys: Sequence[str]) -> list[Column]:
+    """The value of each ``key=value`` directory in a file's URI, as written text; NULL where the path has none."""
+    plain = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))  # a plus sign is no blank in a path
+    out = []
+    for key in keys:
+        value = F.regexp_extract(plain(path), f"/{re.escape(key)}=([^/]*)/", 1)
+        out.append(F.when((value != "") & (value != HIVE_NULL), plain(value)).alias(key))
+    return out
+
+
 def read_store_root(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
     """Read every stored row under a root that holds several object types and leaf schemas.
 
-    Spark refuses one scan over leaves of different depths, so each distinct key
-    sequence is read on its own (keys as strings, footers merged) and the scans are
-    stacked by column name. Each scan is handed the leaf directories the listing found
-    for its sequence, so Spark lists them in a distributed job instead of expanding a
-    deep glob level by level on the driver.
+    One recursive scan reads all leaves, whatever their depth, with their schemas merged
+    by name. Partition keys are text taken from each file's path, so ``07`` stays ``07``.
     """
-    listing = listing if listing is not None else list_files(spark, root)
-    leaf = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    data = (listing.where(F.col("path").endswith(".parquet"))
-            .select(leaf.alias("leaf"), _key_names().alias("keys")).distinct().persist())
-    try:
-        frames = []
-        base = qualified(spark, root).rstrip("/")
-        for keys in key_sequences(listing):
-            leaves = [f"{base}/{r['leaf']}" for r in data.where(F.col("keys") == F.array(*[F.lit(k) for k in keys]))
-                      .select("leaf").collect()]
-            frames.append(scan_store(spark, root, keys, paths=leaves))
-    finally:
-        data.unpersist()
-    if not frames:
+    sequences = key_sequences(listing if listing is not None else list_files(spark, root))
+    if not sequences:
         return spark.createDataFrame([], "_time bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    keys = list(dict.fromkeys(k for sequence in reversed(sequences) for k in sequence))
+    rows = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
+    return rows.select(*path_keys(F.col("_metadata.file_path"), keys), *[F.col(f"`{c}`") for c in rows.columns])

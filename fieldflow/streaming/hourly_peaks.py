@@ -1,65 +1,57 @@
 """Hourly well peaks kept current while stored rows arrive as a stream.
 
-The stream is aggregated per well and hour with Spark's state store; the checkpoint
-holds both the consumed offsets and the aggregation state, so a restart resumes
-without double counting. Late rows keep updating their hour as long as they are
-within the watermark delay (ten days by default, the longest delivery delay seen),
-and state for hours older than that is released, so it stays bounded.
-
-Results are written in update mode into an updates table partitioned by epoch; a
-replayed epoch overwrites its own partition. ``current_peaks`` reads the latest value
-of every key, which is the aggregate over everything consumed so far.
+Each micro-batch is reduced to its own peaks per well and hour, and these are written to
+an updates table under the batch's stream and epoch. A peak of peaks is the peak of all
+rows, so ``current_peaks`` only takes the maximum over the updates. Rows count however
+late they arrive, in whatever order files come, and no state has to be kept or bounded. A
+replayed epoch overwrites its own partition.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldflow.sources.store import append_partitions
+from fieldflow.plans.wells import hour_of
+from fieldflow.sources.store import append_partitions, path_exists
 
 KEYS = ("_deposit", "_pad_num", "_object")
 EPOCH = "_epoch"
 
 
-def hourly_peak_updates(rows: DataFrame, watermark: str = "10 days 1 hour") -> DataFrame:
-    """Streaming per-hour maxima of inlet pressure and liquid rate per well."""
-    ts = F.timestamp_millis(F.col("_time"))
-    return (rows.withColumn("_event", ts).withWatermark("_event", watermark)
-            .groupBy(*KEYS, F.window("_event", "1 hour").alias("_w"))
-            .agg(F.max("adkuWellInputP").alias("max_input_p"), F.max("adkuWellLiquidDebit").alias("max_liquid"))
-            .select(*KEYS, F.unix_millis(F.col("_w.start")).alias("hour"), "max_input_p", "max_liquid"))
+SCHEMA = "_deposit string, _pad_num string, _object string, hour bigint, max_input_p double, max_liquid double"
+
+
+def hourly_peaks(rows: DataFrame) -> DataFrame:
+    """Peaks of inlet pressure and liquid rate per well and hour."""
+    return rows.groupBy(*KEYS, hour_of().alias("hour")).agg(
+        F.max("adkuWellInputP").alias("max_input_p"), F.max("adkuWellLiquidDebit").alias("max_liquid"))
 
 
 def run_hourly_peaks(spark: SparkSession, source: str, schema: T.StructType | str, target: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, watermark: str = "10 days 1 hour",
-                     available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the stream from Parquet files arriving under ``source``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = hourly_peak_updates(reader.parquet(source), watermark)
+    # Epochs restart with a new checkpoint, so updates are kept apart by checkpoint, too.
+    stream = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        append_partitions(batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")), target, [EPOCH])
+        append_partitions(hourly_peaks(batch).withColumn(EPOCH, F.lit(f"{stream}-{epoch_id}")), target, [EPOCH])
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = reader.parquet(source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_peaks(spark: SparkSession, target: str) -> DataFrame:
-    """The latest value of every (well, hour) in the updates table."""
-    schema = "_deposit string, _pad_num string, _object string, hour bigint, max_input_p double, max_liquid double"
-    try:
-        updates = spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(target)
-    except Exception as e:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = F.max_by(F.struct("max_input_p", "max_liquid"), EPOCH)
-    return (updates.groupBy(*KEYS, "hour").agg(latest.alias("_v"))
-            .select(*KEYS, "hour", "_v.max_input_p", "_v.max_liquid"))
+    """The peak of every well and hour over everything consumed so far."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], SCHEMA)
+    return (spark.read.schema(f"{SCHEMA}, {EPOCH} string").parquet(target).groupBy(*KEYS, "hour")
+            .agg(F.max("max_input_p").alias("max_input_p"), F.max("max_liquid").alias("max_liquid")))

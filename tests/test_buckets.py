@@ -49,6 +49,8 @@ def test_days_from_cron():
     assert days_from_cron("0 0 0 5-20/5 * ?") == [5, 10, 15, 20]
     with pytest.raises(ValueError):
         days_from_cron("0 30 0 1 * ?")
+    with pytest.raises(ValueError):
+        days_from_cron("0 0 0 1 6 ?")
 
 
 def test_ten_day_calendar_equals_labels_over_years(spark):

@@ -49,15 +49,23 @@ def test_profile_clustering_matches_brute_force(spark, data_dir):
         assert abs(got[n][1] - d) < 1e-6
 
 
-def test_status_classifier_reports_a_held_out_split(spark, data_dir):
-    tables = os.path.join(data_dir, "sf0.001")
-    out = models.well_status_classifier(spark, tables)
-    counts = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
-    assert set(counts) == {"train", "test"} and counts["test"] > 0
-    acc = out.where(F.col("split") == "test").agg(F.avg((F.col("predicted") == F.col("status")).cast("double"))).first()[0]
-    majority = (out.where(F.col("split") == "test").groupBy("status").count().agg(F.max("count")).first()[0]
-                / counts["test"])
-    assert acc >= majority - 0.05
+def test_status_classifier_predicts_unseen_and_unknown_readings(spark):
+    from fieldflow.plans.models import status_classifier
+
+    # Made-up readings: the status raises the inlet pressure; every well has its own level.
+    rng = np.random.default_rng(8)
+    rows = []
+    for t in range(3000):
+        status, well = int(rng.integers(0, 3)), int(rng.integers(0, 5))
+        value = [20.0 * status + 7.0 * well + rng.normal(), 5.0, -9999.0, float("nan") if t % 50 == 0 else 30.0, None]
+        rows.append((f"w{well}" if well else None, t, None if t % 5 == 0 else float(status), *value, float(status)))
+    df = spark.createDataFrame(rows, "_object string, _time long, adkuWellStatus double, adkuWellInputP double, adkuWellZatrubP double, "
+                                     "adkuWellBufferP double, adkuWellInputT double, adkuWellUstT double, truth double")
+    out = status_classifier(df, held_out_from=2000).join(df.select("_time", "truth"), "_time").collect()
+    assert len(out) == 3000
+    unseen = [r for r in out if r["_time"] >= 2000]
+    assert all(r["held_out"] for r in unseen)
+    assert np.mean([r["predicted"] == r["truth"] for r in unseen]) > 0.9
 
 
 def test_forecast_recovers_a_linear_trend(spark):
