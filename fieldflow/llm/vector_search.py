@@ -90,7 +90,7 @@ def _ranked(blocks: DataFrame, dimensions: int, neighbours: int) -> DataFrame:
     return blocks.select("queries", "vectors").mapInArrow(rank, "query_id long, vec_id long, score double")
 
 
-def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, share: float = 0.6) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, share: float = 0.7) -> DataFrame:
     """The ``neighbours`` nearest rows of ``vectors`` (``vec_id``, ``embedding``) for each query row.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance
