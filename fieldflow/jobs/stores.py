@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.functions.buckets import TEN_DAY_CALENDAR, bucket_labels, calendar_bounds, days_from_cron
+from fieldflow.functions.schedules import with_schedule_bounds
 from fieldflow.jobs import table
 from fieldflow.operators.observations import align_types, collapse_max
 from fieldflow.operators.predicates import address_filter, selector_filter, time_window
@@ -107,6 +110,10 @@ def well_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
     return W.well_daily_volume(well_store(spark, tables))
 
 
+def well_interference(spark: SparkSession, tables: str) -> DataFrame:
+    return W.well_interference(well_store(spark, tables))
+
+
 def hourly_resample_ffill(spark: SparkSession, tables: str) -> DataFrame:
     return W.hourly_resample_ffill(well_store(spark, tables))
 
@@ -201,6 +208,17 @@ def calendar_bucket(spark: SparkSession, tables: str) -> DataFrame:
 assert tuple(days_from_cron(CALENDARS["days_1_11_21_31"])) == TEN_DAY_CALENDAR
 
 
+# Weekday hours of the shipped job schedule, quarters, and shifts.
+SCHEDULES = ("0 23 * ? * 1-5 *", "0 0 0 1 1/3 ?", "0 0 8,20 * * ?")
+
+
+def schedule_bucket(spark: SparkSession, tables: str) -> DataFrame:
+    """The firings around every distinct observation second, for each of the schedules."""
+    seconds = observation_seconds(spark, tables)
+    frames = [with_schedule_bounds(seconds, "t", s).select(F.lit(s).alias("schedule"), "t", "lo", "hi") for s in SCHEDULES]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def pad_store_stacked(spark: SparkSession, tables: str) -> DataFrame:
     """Wells and collectors of pad 17а read together: each type collapsed on its own
     address, metrics prefixed with the type, rows stacked by column name."""

@@ -53,24 +53,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
           for c in cols])
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                     chunk: Column | None = None) -> DataFrame:
-    """Add ``out``: the greatest non-NULL ``value`` over the entity's rows up to this one.
-
-    For a value that grows with ``order`` (such as the start time of the current run)
-    this is the latest value so far.
-    """
-    chunk = chunk if chunk is not None else day_chunk(order)
-    w = Window.partitionBy("_key", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    staged = (df.withColumn("_key", _entity(keys)).withColumn("_chunk", chunk)
-              .withColumn("_inner", F.max(value).over(w)))
-    per_chunk = staged.groupBy("_key", "_chunk").agg(F.max(value).alias("_chunk_max"))
-    w_chunks = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select("_key", "_chunk", F.max("_chunk_max").over(w_chunks).alias("_carry"))
-    joined = staged.join(carry, ["_key", "_chunk"], "left")
-    return joined.select(*[F.col(c) for c in df.columns], F.greatest(F.col("_inner"), F.col("_carry")).alias(out))
-
-
 def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column | None = None) -> DataFrame:
     """Maximal runs of equal ``value`` in ``order`` per entity.
 

@@ -288,3 +288,22 @@ def well_daily_volume(wells: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return (spans.select("_object", F.col("d").cast("string").alias("day"), "prev_rate", covered.alias("ms"))
             .groupBy("_object", "day")
             .agg((F.sum(F.col("prev_rate") * F.col("ms")) / DAY_MS).alias("volume"), (F.sum("ms") / HOUR_MS).alias("covered_hours")))
+
+
+def well_interference(wells: DataFrame, min_shared_hours: int = 2) -> DataFrame:
+    """Correlation of the hourly peak inlet pressures of every two wells on one pad.
+
+    Wells meet per pad and hour, so a pad with a long history is spread over all tasks,
+    and the correlations combine map-side. It is null where either well's peaks never vary.
+    """
+    pressure, well = clean("adkuWellInputP"), ["_deposit", "_pad_num", "_object"]
+    peaks = (wells.where(pressure.isNotNull()).dropna(subset=well)
+             .groupBy(*well, hour_of().alias("hour")).agg(F.max(pressure).alias("peak")))
+    of = lambda side: peaks.withColumnsRenamed({"_object": f"well_{side}", "peak": f"peak_{side}"})
+    pairs = of("a").join(of("b"), ["_deposit", "_pad_num", "hour"]).where("well_a < well_b")
+    varies = (F.min("peak_a") < F.max("peak_a")) & (F.min("peak_b") < F.max("peak_b"))
+    # F.corr divides by zero for constant peaks, which is an error in ANSI mode.
+    correlation = F.try_divide(F.covar_pop("peak_a", "peak_b"), F.stddev_pop("peak_a") * F.stddev_pop("peak_b"))
+    return (pairs.groupBy("_deposit", "_pad_num", "well_a", "well_b")
+            .agg(F.count(F.lit(1)).alias("shared_hours"), F.when(varies, correlation).alias("correlation"))
+            .where(F.col("shared_hours") >= min_shared_hours))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from fieldflow.sources.store import list_files
+
 # Fields of the telemetry feed and their types; any other field is read as a string.
 TELEMETRY_FIELDS: dict[str, str] = {
     "firmware": "string",
@@ -133,8 +135,9 @@ def landing_lines_in_files(lines: DataFrame) -> DataFrame:
 def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = False) -> DataFrame:
     """One text scan of ``<path>/*.jsonl``; other files and subdirectories are not read.
 
-    With ``skip_unreadable`` files that vanish or cannot be read are skipped instead of
-    failing the job (off by default, so a lost file is never silent).
+    With ``skip_unreadable`` files that vanish or cannot be read end early instead of
+    failing the job (off by default, so a lost file is never silent). Lines read before
+    the fault are still there; ``landing_files`` tells which files are whole.
 
     Returns ``file_name``, ``line`` and two columns that locate a line inside its file,
     ``_block`` (the split's byte offset) and ``_rid`` (a row id that increases along a
@@ -143,7 +146,7 @@ def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = Fa
     """
     schema = "file_name string, line string, _block bigint, _rid bigint"
     try:
-        reader = spark.read
+        reader = spark.read.option("lineSep", "\n")
         if skip_unreadable:
             reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
         raw = reader.text(f"{path.rstrip('/')}/*.jsonl")
@@ -183,19 +186,50 @@ def number_lines(rows: DataFrame, text: DataFrame) -> DataFrame:
             .drop("_before", "_rid0"))
 
 
-def canonical_columns(df: DataFrame) -> DataFrame:
-    """Order columns by name, case-sensitively."""
-    return df.select(*[F.col(f"`{c}`") for c in sorted(df.columns)])
-
-
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, padding missing columns with NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
+def landing_fields(lines: DataFrame) -> dict[str, str]:
+    """Name and type of every top-level field in the well-formed lines, besides those of the feed.
 
-def read_landing(spark: SparkSession, path: str, field_types: Mapping[str, str] | None = None) -> DataFrame:
-    """All rows of the landing directory's JSON Lines files, unioned by field name."""
-    return parse_landing(read_landing_text(spark, path), field_types)
+    Fields that the feed does not declare are strings. Of names that differ only in case,
+    Spark tells one from another only with ``spark.sql.caseSensitive``; else the first is read.
+    """
+    rows = classify_lines(lines, ["_"]).where(F.col("_kind") == "row")
+    names = rows.select(F.explode(F.json_object_keys("line")).alias("name")).distinct()
+    exact = lines.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    taken = {name if exact else name.lower() for name in TELEMETRY_FIELDS}
+    fields = dict(TELEMETRY_FIELDS)
+    for name in sorted(r["name"] for r in names.collect()):  # as many as the result has columns
+        key = name if exact else name.lower()
+        if key not in taken:
+            taken.add(key)
+            fields[name] = "string"
+    return fields
+
+
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every landing file that is not empty: ``file_name``, ``skipped`` if it can't be read to its end, and its ``rows``.
+
+    A file is whole when its lines add up to its size. ``rows`` counts well-formed lines
+    and is null for skipped files.
+    """
+    lines = classify_lines(read_landing_text(spark, path, skip_unreadable=True), ["_"])
+    read = lines.groupBy("file_name").agg(F.sum(F.octet_length("line") + 1).alias("_bytes"),
+                                          F.count_if(F.col("_kind") == "row").alias("rows"))
+    files = list_files(spark, path).where(landing_file_filter("path")).select(F.col("path").alias("file_name"), "length")
+    missing = F.col("length") - F.coalesce("_bytes", F.lit(0))
+    # The last line may lack its line break (-1), and a byte order mark (3) is no part of the text.
+    skipped = ~missing.isin(0, -1, 3, 2)
+    return files.join(read, "file_name", "left").select(
+        "file_name", skipped.alias("skipped"), F.when(~skipped, F.coalesce("rows", F.lit(0))).alias("rows"))
+
+
+def read_landing(spark: SparkSession, path: str, field_types: Mapping[str, str] | None = None,
+                 skip_unreadable: bool = False) -> DataFrame:
+    """All rows of the landing directory's JSON Lines files, unioned by field name.
+
+    Without ``field_types`` the columns are the feed's fields and any other that a line
+    holds. With ``skip_unreadable`` a file that can't be read whole gives no rows.
+    """
+    text = read_landing_text(spark, path, skip_unreadable)
+    if skip_unreadable:
+        text = text.join(landing_files(spark, path).where(~F.col("skipped")), "file_name", "left_semi")
+    return parse_landing(text, field_types or landing_fields(text))

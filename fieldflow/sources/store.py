@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,27 @@ def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *keys) if keys else df
 
 
+@contextmanager
+def _many_tasks(spark: SparkSession):
+    """Let small writes use all cores: leaves cost time per file, however few bytes they hold."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "32k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_store(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Replace the whole target with ``df`` partitioned by ``keys``; returns an empty frame.
 
     Static overwrite: partitions that only the previous content had are removed too.
     """
-    (_clustered(df, keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*keys).parquet(path))
+    with _many_tasks(df.sparkSession):
+        (_clustered(df, keys).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
+         .partitionBy(*keys).parquet(path))
     return df.sparkSession.createDataFrame([], df.schema)
 
 
@@ -41,9 +55,10 @@ def append_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     With a batch id as the last key, replaying a batch rewrites exactly its own
     partitions and leaves every other batch's files alone.
     """
-    (_clustered(df, keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+    with _many_tasks(df.sparkSession):
+        (_clustered(df, keys).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(path))
 
 
 def append_new(df: DataFrame, path: str) -> None:

@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldflow.operators.rules import RuleSet, reject_counts, split_valid
 from fieldflow.plans import landing_reports as reports
 from fieldflow.plans.ingest import IngestTarget, ingest_landing, read_ingested, read_quarantine, valid_rows
-from fieldflow.sources.landing import TELEMETRY_FIELDS, malformed_lines, parse_landing, read_landing, read_landing_text
+from fieldflow.sources.landing import TELEMETRY_FIELDS, landing_files, malformed_lines, parse_landing, read_landing, read_landing_text
 from fieldflow.sources.store import list_files
 from fieldflow.plans.catalog import partition_tree
 
@@ -172,3 +173,41 @@ def test_json_is_taken_strictly(spark):
     lines = ["{'a':1}", '{"a": NaN}', '{"a":1},null]', '{"a":1}}', '{"a":1} {"b":2}', ' {"a":{"b":[1]}} \t', '{}', '[1]']
     df = spark.createDataFrame([("1605593222.5.jsonl", n, t) for n, t in enumerate(lines)], "file_name string, line_no int, line string")
     assert sorted(r["line_no"] for r in malformed_lines(df).collect()) == [0, 1, 2, 3, 4, 7]
+
+
+def test_undeclared_fields_are_read_and_stored_as_text(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    write_files(landing, {"1605593222.5.jsonl": '{"omds_uid": "a", "valve": 7}\n{"omds_uid": "b", "odd`name": {"k": 1}}\n{"lost": \n'})
+    rows = read_landing(spark, landing)
+    assert rows.columns == sorted([*TELEMETRY_FIELDS, "valve", "odd`name"])
+    assert {r["omds_uid"]: (r["valve"], r["odd`name"]) for r in rows.collect()} == {"a": ("7", None), "b": (None, '{"k":1}')}
+    target = IngestTarget(os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
+    ingest_landing(spark, landing, DEMO, target)
+    assert {r["valve"] for r in spark.read.parquet(target.store).select("valve").collect()} == {"7", None}
+
+
+def test_unreadable_files_are_skipped_whole_and_only_when_asked(spark, scratch):
+    # Made-up files; the third one has a checksum that does not fit after its first part.
+    long = "".join('{"omds_uid": "dev-%05d"}\n' % i for i in range(20_000))
+    write_files(scratch, {"1605593222.5.jsonl": '{"omds_uid": "a"}\n\n{bad\n', "1605593223.5.jsonl": '{"omds_uid": "b"}', "1605593224.5.jsonl": long,
+                          "1605593225.5.jsonl": ""})
+    import zlib
+    sums = [zlib.crc32(long.encode()[at:at + 512]) for at in range(0, len(long), 512)]
+    sums[-5] ^= 1
+    with open(os.path.join(scratch, ".1605593224.5.jsonl.crc"), "wb") as file:
+        file.write(b"crc\0" + (512).to_bytes(4, "big") + b"".join(s.to_bytes(4, "big") for s in sums))
+    with pytest.raises(Exception, match="error while reading file"):
+        read_landing_text(spark, scratch).count()
+    report = {r["file_name"]: (r["skipped"], r["rows"]) for r in landing_files(spark, scratch).collect()}
+    assert report == {"1605593222.5.jsonl": (False, 1), "1605593223.5.jsonl": (False, 1), "1605593224.5.jsonl": (True, None)}
+    assert sorted(r["omds_uid"] for r in read_landing(spark, scratch, skip_unreadable=True).collect()) == ["a", "b"]
+
+
+def test_small_writes_use_several_tasks(spark, scratch):
+    from fieldflow.sources.store import append_partitions
+
+    df = spark.range(200_000).selectExpr("id % 50 AS leaf", "uuid() AS value")
+    append_partitions(df, scratch, ["leaf"])
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert len(files) == 50  # one per leaf
+    assert len({name.split("-")[1] for name in files}) > 3  # the writing tasks

@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fieldflow.jobs import models
@@ -98,3 +99,15 @@ def test_forecast_beats_persistence_on_held_out_days(spark, data_dir):
         F.avg(F.abs(F.col("last_liquid") - F.col("actual"))).alias("persistence"), F.count(F.lit(1)).alias("n")).first()
     assert r["n"] > 10
     assert r["model"] < r["persistence"]
+
+
+def test_interference_on_made_up_wells(spark):
+    from fieldflow.plans.wells import HOUR_MS, well_interference
+
+    rows = [("d", "1", well, hour * HOUR_MS + 5, value) for well, values in {
+        "a": [1.0, 2.0, 3.0, -9999.0], "b": [2.0, 4.0, 6.0, 9.0], "c": [5.0, 5.0, 5.0, 5.0], "e": [7.0]}.items()
+        for hour, value in enumerate(values)]
+    rows += [rows[0], ("d", "2", "a", 5, 1.0), ("d", None, "b", 5, 1.0), ("d", "1", "a", 7, 0.5)]
+    df = spark.createDataFrame(rows, "_deposit string, _pad_num string, _object string, _time long, adkuWellInputP double")
+    got = {(r["well_a"], r["well_b"]): (r["shared_hours"], r["correlation"]) for r in well_interference(df).collect()}
+    assert got == {("a", "b"): (3, pytest.approx(1.0)), ("a", "c"): (3, None), ("b", "c"): (4, None)}
