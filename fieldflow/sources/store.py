@@ -170,3 +170,23 @@ def read_store_root(spark: SparkSession, root: str, listing: DataFrame | None =
     keys = list(dict.fromkeys(k for sequence in reversed(sequences) for k in sequence))
     rows = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
     return rows.select(*path_keys(F.col("_metadata.file_path"), keys), *[F.col(f"`{c}`") for c in rows.columns])
+
+
+def object_types(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The object types stored below ``root``, one folder each: their rows and partition keys.
+
+    Every type keeps its own keys and stored columns. Filters on the keys prune its scan,
+    unless its leaves lie at different depths.
+    """
+    listing = list_files(spark, root).where(F.col("path").endswith(".parquet"))
+    name = F.substring_index("path", "/", 1)
+    found = {}
+    for (kind,) in listing.where(~name.contains("=") & F.col("path").contains("/")).select(name).distinct().collect():
+        below = listing.where(name == kind).withColumn("path", F.substring("path", len(kind) + 2, 1 << 30))
+        sequences = key_sequences(below)
+        if len(sequences) == 1:
+            found[kind] = scan_store(spark, f"{root.rstrip('/')}/{kind}", sequences[0]), tuple(sequences[0])
+        else:
+            rows = read_store_root(spark, f"{root.rstrip('/')}/{kind}", below)
+            found[kind] = rows, tuple(dict.fromkeys(k for sequence in reversed(sequences) for k in sequence))
+    return found

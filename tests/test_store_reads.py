@@ -300,3 +300,18 @@ def test_retention_reports_expired_buckets_and_reads_past_them(spark, scratch):
     kept = retained(scan_store(spark, root, ["_time_range"], "_time long"), 200)
     assert sorted(r["_time"] for r in kept.collect()) == [250, 260]
     assert "PartitionFilters: []" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_path_is_read_by_object_type(spark, scratch):
+    from fieldflow.plans.read_store import read_store_path
+    from fieldflow.sources.store import write_store
+
+    wells = spark.createDataFrame([("07", "w1", 1, 5.0), ("07", "w1", 1, 6.0), ("7", "w2", 1, 9.0)], "_pad string, _object string, _time long, p double")
+    pads = spark.createDataFrame([("07", 1, 2.0), ("7", 1, 3.0)], "_pad string, _time long, q double")
+    write_store(wells, f"{scratch}/well", ["_pad", "_object"])
+    write_store(pads, f"{scratch}/pad", ["_pad"])
+    one = read_store_path(spark, scratch, address="*_pad=07", align=True)
+    rows = one.selectExpr("_pad", "_time", "_object", "`pad.q`", "`well.p`").collect()
+    assert [tuple(r) for r in rows] == [("07", 1, "w1", 2.0, 6.0)]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [") == 2 and "PartitionFilters: []" not in plan
