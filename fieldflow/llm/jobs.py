@@ -57,11 +57,10 @@ def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles the texts labelled good than the whole corpus."""
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
     tokenizer = WordTokenizer.load(tokenizer_file("word_bpe_49k.json"))
+    encoded = lm_scores.encode_documents(docs, tokenizer)
     # Labels grow with the corpus, so they are shuffled at every size, never broadcast.
-    labelled = labels.where("quality = 1 AND toxic = 0").select("doc_id").hint("merge")
-    good = docs.join(labelled, "doc_id", "left_semi")
-    target, background = lm_scores.train_model(good, tokenizer), lm_scores.train_model(docs, tokenizer)
-    return lm_scores.score_documents(docs, target, background, tokenizer)
+    labelled = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct().hint("merge")
+    return lm_scores.score_documents(encoded.join(labelled, "doc_id", "left").withColumn("background", F.lit(True)))
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

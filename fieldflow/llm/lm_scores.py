@@ -1,95 +1,162 @@
 """Score texts by cross-entropy difference between a target and a background model.
 
 Both are bigram models over the same public token vocabulary, interpolated with their
-unigrams. Bigram counts are kept per hash bucket, so a model's size is fixed however
-large the corpus is, while every document contributes to the counts.
+unigrams.
+
+Pairs of tokens are counted exactly, in tables that grow with the corpus. Documents are
+dealt into blocks of bounded size, and each block asks for the counts of its distinct
+pairs. So even the most common pair has one row a block, and no task holds a whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldflow.llm.common import materialize
 from fieldflow.llm.word_tokens import WordTokenizer
 
 VOCABULARY = 1 << 16
-"""Upper bound of token ids; id ``VOCABULARY - 1`` stands for the start of a text."""
-BIGRAM_BUCKETS = 1 << 20
+"""Upper bound of token ids."""
+START = VOCABULARY - 1
+"""Stands before the first token of a text."""
 BIGRAM_WEIGHT = 0.7
+BLOCK_TOKENS = 1 << 20
+"""About how many tokens one block holds."""
+MODELS = ("target", "background")
+
 
+def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """``doc_id`` and ``ids``, little-endian unsigned 16-bit tokens, of every text; null has none."""
 
-def _features(ids: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, the token before each, and the bucket of each pair."""
-    tokens = np.frombuffer(ids, "<u4").astype(np.uint64)
-    before = np.concatenate([[np.uint64(VOCABULARY - 1)], tokens[:-1]]).astype(np.uint64)
-    pair = (before * np.uint64(VOCABULARY) + tokens) * np.uint64(0x9E3779B97F4A7C15)
-    return tokens.astype(np.int64), before.astype(np.int64), (pair >> np.uint64(44)).astype(np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                found = [np.frombuffer(ids, "<u4") for ids in tokenizer.encode(part.column(1).to_pylist())]
+                if any(len(ids) and ids.max() >= START for ids in found):
+                    raise ValueError(f"the vocabulary has token ids of {START} or more")
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([ids.astype("<u2").tobytes() for ids in found], pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def _blocks(encoded: DataFrame, size: int) -> DataFrame:
+    """``encoded`` with the block of each row, of about ``size`` tokens; the rows of a block follow each other."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = before + np.cumsum([len(ids) // 2 for ids in batch.column("ids").to_pylist()], dtype=np.int64)
+            starts = np.concatenate([[before], ends[:-1]])[:len(ends)]
+            before = int(ends[-1]) if len(ends) else before
+            yield pa.RecordBatch.from_arrays([pa.array(first + starts // size, pa.int64()), *batch.columns],
+                                             ["block", *batch.schema.names])
 
+    return encoded.mapInArrow(deal, "block long, doc_id long, ids binary, target boolean, background boolean")
 
-@dataclass
-class BigramModel:
-    """Counts of tokens, of tokens as the first of a pair, and of pair buckets."""
 
-    tokens: np.ndarray
-    firsts: np.ndarray
-    pairs: np.ndarray
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The size of each text, and all their tokens with the token before each."""
+    sizes = np.array([len(ids) // 2 for ids in texts], np.int64)
+    tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+    before = np.roll(tokens, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return sizes, tokens, before
 
-    def log_probabilities(self, ids: bytes) -> np.ndarray:
-        tokens, before, pair = _features(ids)
-        single = (self.tokens[tokens] + 1.0) / (self.tokens.sum() + VOCABULARY)
-        seen = np.minimum(self.pairs[pair], self.firsts[before])  # a bucket may hold other pairs, too
-        double = seen / np.maximum(self.firsts[before], 1)
-        return np.log(BIGRAM_WEIGHT * double + (1 - BIGRAM_WEIGHT) * single)
 
+def _members(rows: pa.RecordBatch | pa.Table, model: str, sizes: np.ndarray) -> np.ndarray:
+    """For each token, 1 if the model counts its text, else 0."""
+    return np.repeat(np.array(rows.column(model).to_pylist(), np.int64), sizes)
 
-def train_model(docs: DataFrame, tokenizer: WordTokenizer) -> BigramModel:
-    """Count all texts of ``docs``; tasks add up their counts before these are shuffled."""
-    sizes = [VOCABULARY, VOCABULARY, BIGRAM_BUCKETS]
+
+def _count_tokens(blocks: DataFrame) -> np.ndarray:
+    """Per model, how often each token occurs, and how often it is the first of a pair."""
+    shape = (len(MODELS), 2, VOCABULARY)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(sum(sizes), dtype=np.int64)
+        counts = np.zeros(shape, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                found = [_features(ids) for ids in tokenizer.encode(batch.column(0).slice(at, 512).to_pylist()) if ids]
-                slots = [part + start for parts in found for part, start in zip(parts, (0, VOCABULARY, 2 * VOCABULARY))]
-                if slots:
-                    counts += np.bincount(np.concatenate(slots), minlength=len(counts))
+            sizes, *places = _tokens(batch.column("ids").to_pylist())
+            for m, model in enumerate(MODELS):
+                inside = _members(batch, model, sizes) == 1
+                for k, tokens in enumerate(places):
+                    counts[m, k] += np.bincount(tokens[inside], minlength=VOCABULARY)
         slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "times"])
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts.ravel()[slots])], ["slot", "times"])
 
-    # At most one row per slot reaches the driver, whatever the size of the corpus.
-    table = (docs.select("text").mapInArrow(count, "slot long, times long")
+    # The vocabulary bounds the rows that reach the driver, whatever the size of the corpus.
+    table = (blocks.select("ids", *MODELS).mapInArrow(count, "slot long, times long")
              .groupBy("slot").agg(F.sum("times").alias("times")).toArrow())
-    counts = np.zeros(sum(sizes), dtype=np.float32)
+    counts = np.zeros(np.prod(shape), np.int64)
     counts[table["slot"].to_numpy()] = table["times"].to_numpy()
-    return BigramModel(*np.split(counts, np.cumsum(sizes)[:2]))
+    return counts.reshape(shape)
 
 
-def score_documents(docs: DataFrame, target: BigramModel, background: BigramModel, tokenizer: WordTokenizer) -> DataFrame:
-    """Per-token losses of every text under both models, and their difference.
+def _count_pairs(blocks: DataFrame) -> DataFrame:
+    """For every block and distinct pair in it, how often each whole model has that pair."""
 
-    ``difference`` is the background's loss less the target's: higher means more like the
-    target. Texts without tokens, null or empty, have null losses. Rows with null or
-    repeated ids stay as they are; other columns are ignored.
-    """
-    models = docs.sparkSession.sparkContext.broadcast((target, background))
+    def tally(block: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(rows)
+        sizes, tokens, before = _tokens(rows.column("ids").to_pylist())
+        pairs, place = np.unique(before * VOCABULARY + tokens, return_inverse=True)
+        times = [np.bincount(place, _members(rows, model, sizes), len(pairs)).astype(np.int64) for model in MODELS]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), *map(pa.array, (pairs, *times))],
+                                          ["block", "pair", *MODELS])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, []
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                encoded = tokenizer.encode(part.column(1).to_pylist())
-                losses = [[-float(m.log_probabilities(ids).mean()) if ids else None for ids in encoded] for m in models.value]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(ids) // 4 for ids in encoded], pa.int64()),
-                     *(pa.array(x, pa.float64()) for x in losses)],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss"])
+            numbers = batch.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1), len(numbers)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                if held and numbers[start] != block:
+                    yield tally(block, held)
+                    held = []
+                block = int(numbers[start])
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield tally(block, held)
+
+    found = blocks.select("block", "ids", *MODELS).mapInArrow(count, "block long, pair long, target long, background long")
+    return found.select("block", "pair", *[F.sum(model).over(Window.partitionBy("pair")).alias(model) for model in MODELS])
+
+
+def score_documents(encoded: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Per-token losses of every text under both models, and their difference.
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    ``encoded`` has ``doc_id`` and ``ids`` (see ``encode_documents``), and ``target`` and
+    ``background``: whether that model counts the text. ``difference`` is the background's loss less the target's: higher means
+    more like the target. Texts without tokens, null or empty, have null losses. Rows with
+    null or repeated ids stay as they are; other columns are ignored.
+    """
+    flags = [F.coalesce(model, F.lit(False)).alias(model) for model in MODELS]
+    blocks = materialize(_blocks(encoded.select("doc_id", "ids", *flags), block_tokens), "encoded")
+    counts = blocks.sparkSession.sparkContext.broadcast(_count_tokens(blocks))
+
+    def score(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+        sizes, tokens, before = _tokens(docs.column("ids").to_pylist())
+        doc, pair = np.repeat(np.arange(len(sizes)), sizes), before * VOCABULARY + tokens
+
+        known = pairs.column("pair").to_numpy()
+        order = np.argsort(known)
+        at = order[np.searchsorted(known, pair, sorter=order)]
+        losses = []
+        for (singles, firsts), model in zip(counts.value, MODELS):
+            single = (singles[tokens] + 1) / (singles.sum() + VOCABULARY)
+            double = pairs.column(model).to_numpy()[at] / np.maximum(firsts[before], 1)
+            loss = -np.bincount(doc, np.log(BIGRAM_WEIGHT * double + (1 - BIGRAM_WEIGHT) * single), len(sizes))
+            losses.append(pa.array(loss / np.maximum(sizes, 1), pa.float64(), mask=sizes == 0))
+        return pa.table([docs.column("doc_id"), pa.array(sizes), *losses], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+
+    return (blocks.groupBy("block").cogroup(_count_pairs(blocks).groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
             .withColumn("difference", F.col("background_loss") - F.col("target_loss")))
