@@ -54,7 +54,7 @@ def piece_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much more each document resembles the texts labelled good than the whole corpus."""
+    """How much more each document resembles the other texts labelled good than the rest of the corpus."""
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
     tokenizer = WordTokenizer.load(tokenizer_file("word_bpe_49k.json"))
     encoded = lm_scores.encode_documents(docs, tokenizer)

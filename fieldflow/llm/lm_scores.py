@@ -1,7 +1,8 @@
 """Score texts by cross-entropy difference between a target and a background model.
 
 Both are bigram models over the same public token vocabulary, interpolated with their
-unigrams.
+unigrams. No text counts towards the models that score it: its own tokens are taken out
+first, so texts that a model was trained on compare with those that it never saw.
 
 Pairs of tokens are counted exactly, in tables that grow with the corpus. Documents are
 dealt into blocks of bounded size, and each block asks for the counts of its distinct
@@ -134,7 +135,8 @@ def score_documents(encoded: DataFrame, block_tokens: int = BLOCK_TOKENS) -> Dat
     """Per-token losses of every text under both models, and their difference.
 
     ``encoded`` has ``doc_id`` and ``ids`` (see ``encode_documents``), and ``target`` and
-    ``background``: whether that model counts the text. ``difference`` is the background's loss less the target's: higher means
+    ``background``: whether that model counts the text. Each text is scored by the counts
+    of all others. ``difference`` is the background's loss less the target's: higher means
     more like the target. Texts without tokens, null or empty, have null losses. Rows with
     null or repeated ids stay as they are; other columns are ignored.
     """
@@ -146,13 +148,20 @@ def score_documents(encoded: DataFrame, block_tokens: int = BLOCK_TOKENS) -> Dat
         sizes, tokens, before = _tokens(docs.column("ids").to_pylist())
         doc, pair = np.repeat(np.arange(len(sizes)), sizes), before * VOCABULARY + tokens
 
+        def own(values: np.ndarray) -> np.ndarray:
+            """How often each value occurs in its own text."""
+            _, place, times = np.unique((doc << 32) + values, return_inverse=True, return_counts=True)
+            return times[place]
+
+        own_pairs, own_firsts, own_tokens = own(pair), own(before), own(tokens)
         known = pairs.column("pair").to_numpy()
         order = np.argsort(known)
         at = order[np.searchsorted(known, pair, sorter=order)]
         losses = []
         for (singles, firsts), model in zip(counts.value, MODELS):
-            single = (singles[tokens] + 1) / (singles.sum() + VOCABULARY)
-            double = pairs.column(model).to_numpy()[at] / np.maximum(firsts[before], 1)
+            inside = _members(docs, model, sizes)
+            single = (singles[tokens] - inside * own_tokens + 1) / (singles.sum() - inside * sizes[doc] + VOCABULARY)
+            double = (pairs.column(model).to_numpy()[at] - inside * own_pairs) / np.maximum(firsts[before] - inside * own_firsts, 1)
             loss = -np.bincount(doc, np.log(BIGRAM_WEIGHT * double + (1 - BIGRAM_WEIGHT) * single), len(sizes))
             losses.append(pa.array(loss / np.maximum(sizes, 1), pa.float64(), mask=sizes == 0))
         return pa.table([docs.column("doc_id"), pa.array(sizes), *losses], ["doc_id", "n_tokens", "target_loss", "background_loss"])

@@ -38,9 +38,9 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def plain_loss(texts, doc, members):
-    """The loss of one text under exact counts of all members."""
+    """The loss of one text under exact counts of all other members."""
     pairs = lambda ids: list(zip([START, *ids], ids))
-    seen = Counter(p for d in members for p in pairs(texts[d]))
+    seen = Counter(p for d in members if d != doc for p in pairs(texts[d]))
     firsts, singles = Counter(), Counter()
     for (first, token), times in seen.items():
         firsts[first] += times
@@ -49,7 +49,7 @@ def plain_loss(texts, doc, members):
     return -sum(math.log(chance(p)) for p in pairs(texts[doc])) / len(texts[doc])
 
 
-def test_losses_are_exact(spark):
+def test_losses_are_exact_and_leave_out_the_text_itself(spark):
     rng = np.random.default_rng(8)
     texts = {k: rng.zipf(1.3, rng.integers(1, 200)).clip(max=START - 1).tolist() for k in range(60)}
     rows = [(k, np.array(ids, "<u2").tobytes(), k % 3 == 0 or None, True) for k, ids in texts.items()]
