@@ -24,9 +24,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")  # longest runs, so the same as runs of any length of which 32 and up are kept
 
-_CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "private", "access", "auth")
-_CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[ _-]?key)s?"""
-                      r"""["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.IGNORECASE)
+_CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "private", "access", "auth", "encryption", "signing")
+# The credential word may stand within a longer name, as in aws_secret_access_key, clientSecret or DB_PASSWORD_2.
+# Only "pass" must begin a part of the name, as it ends common words like "bypass".
+_CONTEXT = re.compile(r"""(?:(?:secret|api|access|private|auth|encryption|signing)[ _-]?key|pass(?:word|wd|phrase|code)|pwd|secret|token|credential"""
+                      r"""|(?:(?<![^\W_])|(?-i:(?<=[a-z0-9])(?=P)))pass)s?(?:(?:[_.-]|(?-i:(?=[A-Z0-9])))[\w.-]{0,64}+)?"""
+                      r"""["']?\]?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""", re.IGNORECASE)
 
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])"
