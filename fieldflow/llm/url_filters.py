@@ -1,6 +1,6 @@
 """Allow or block URLs: fixed host and path rules first, mined token combinations after.
 
-URLs whose label is known are mined for token combinations that go with a blocked label.
+URLs are mined for token combinations that go with a blocked label.
 Combinations with enough support and confidence are matched through an inverted index.
 """
 
@@ -77,16 +77,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], min_support: floa
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest fitting one, else null)
     and ``verdict``: the rule's, else ``block`` where a mined combination matches. The
-    combinations are mined from ``labels`` (``url``, ``blocked``) or, without them, from the URLs that
-    the rules decide. Null URLs and those without ``://`` have an empty host and path, and are allowed.
-    With nothing labelled, nothing is mined. Repeated rows and null ids stay; other columns are ignored.
+    combinations are mined from ``labels`` (``url``, ``blocked``) or, without them, from all pages,
+    of which those that the rules block count as blocked. Null URLs and those without ``://`` have an empty host and path, and are allowed.
+    With nothing blocked, nothing is mined. Repeated rows and null ids stay; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = match_rules(F.col("host"), F.col("path"), rules)
     parts = parts.select("*", rule.alias("rule"), verdict.alias("decided"), url_tokens(F.col("host"), F.col("path"), F.col("url")).alias("tokens"))
     if labels is None:
-        labelled = parts.where("decided IS NOT NULL").select("tokens", (F.col("decided") == "block").alias("blocked"))
+        # Pages that no rule decides count as not blocked, so a combination common among them is not mined.
+        labelled = parts.select("tokens", F.coalesce(F.col("decided") == "block", F.lit(False)).alias("blocked"))
     else:
         host, path = url_parts(F.col("url"))
         labelled = labels.select(url_tokens(host, path, F.col("url")).alias("tokens"), F.coalesce("blocked", F.lit(False)).alias("blocked"))

@@ -34,3 +34,13 @@ def test_mined_combinations_block(spark):
                                   "page_id long, url string")
     rows = judge_urls(pages, [], labels=spark.createDataFrame([*bad, *good, (None, None)], "url string, blocked boolean")).collect()
     assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_undecided_pages_count_against_a_combination(spark):
+    urls = [f"http://{host}/{path}/{k}" for k in range(30) for host, path in (
+        ("example.org", "es"), ("news.net", "es"), ("shop.net", "es"), ("example.org", "en"), ("example.org", "bets"), ("win.net", "en"))]
+    urls.append("http://win.net/bets/1")
+    pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
+    rows = judge_urls(pages, [("block", "example.org/es/"), ("block", "example.org/bets/"), ("allow", "example.org/")]).collect()
+    blocked = {urls[r.page_id].rsplit("/", 1)[0] for r in rows if r.verdict == "block"}
+    assert blocked == {"http://example.org/es", "http://example.org/bets", "http://win.net/bets"}
