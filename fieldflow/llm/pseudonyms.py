@@ -16,10 +16,13 @@ ROUNDS = 6
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ -]?(?:\(\d{1,5}\)[ -]?)?\d{2,5}(?:[ -]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
-ACCOUNT = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{3}-\d{2}-\d{4})(?!\w)"
-PERSONAL = "|".join((EMAIL, IP_ADDRESS, DATE, PHONE, ACCOUNT))
+DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!(?!T\d\d)[\w-])"
+WRITTEN_DATE = r"(?<![\w./-])(?:0?[1-9]|[12]\d|3[01])(?:/(?:0?[1-9]|[12]\d|3[01])/|\.(?:0?[1-9]|[12]\d|3[01])\.|-(?:0?[1-9]|[12]\d|3[01])-)(?:19|20)\d\d(?!\w|[./-]\d)"
+IBAN = (r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
+PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}[.-]\d{4}"
+         r"|(?:1[.-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}))(?!\w)")
+ACCOUNT = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{3}-\d{2}-\d{4})(?!\w)"
+PERSONAL = "|".join((EMAIL, IP_ADDRESS, DATE, WRITTEN_DATE, IBAN, PHONE, ACCOUNT))
 
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)
 """Dates are permuted within the 319 * 229 days of the years 1900 to 2099."""
@@ -60,6 +63,13 @@ def _permute_text(text: Column, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda halves: F.concat(halves["a"], halves["b"]))
 
 
+def _refilled(value: Column, new: Column, kind: str) -> Column:
+    """``value`` with its characters of ``kind`` replaced by those of ``new``, in order; others stay in place."""
+    place = lambda k: F.length(F.regexp_replace(F.substring(value, F.lit(1), k + 1), f"[^{kind}]", ""))
+    return _with(new, lambda text: F.array_join(F.transform(F.split(value, ""), lambda char, k: F.when(
+        char.rlike(f"[{kind}]"), F.substring(text, place(k), F.lit(1))).otherwise(char)), ""))
+
+
 def _number(value: Column, key: str) -> Column:
     """Permute the digits and leave other characters in place; a valid check digit stays valid."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -70,9 +80,25 @@ def _number(value: Column, key: str) -> Column:
 
     permuted = F.when(checked, _with(_permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key), with_check_digit)
                       ).otherwise(_permute_text(digits, key))
-    place = lambda k: F.length(F.regexp_replace(F.substring(value, F.lit(1), k + 1), "[^0-9]", ""))
-    return _with(permuted, lambda new: F.array_join(F.transform(F.split(value, ""), lambda char, k: F.when(
-        char.rlike("[0-9]"), F.substring(new, place(k), F.lit(1))).otherwise(char)), ""))
+    return _refilled(value, permuted, "0-9")
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Permute the account and give it new check digits; the country stays.
+
+    With wrong check digits, a text in groups is permuted as a number, and one without spaces stays.
+    """
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+
+    def remainder(text):  # of the division by 97, with A to Z as 10 to 35
+        number = lambda char: F.when(char.rlike("[0-9]"), F.ascii(char) - 48).otherwise(F.ascii(char) - 55)
+        return F.aggregate(F.split(text, ""), F.lit(0), lambda rest, char: _with(
+            number(char), lambda n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97))
+
+    fresh = lambda new: F.concat(country, F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0"), new)
+    return (F.when(remainder(F.concat(account, F.substring(plain, 1, 4))) == 1, _refilled(value, _with(_permute_text(account, key), fresh), "A-Z0-9"))
+            .when(value.contains(" "), _number(value, key)).otherwise(value))
 
 
 def _ip_address(value: Column, key: str) -> Column:
@@ -81,28 +107,55 @@ def _ip_address(value: Column, key: str) -> Column:
     return _with(mixed, lambda m: F.concat_ws(".", *[x for half in "ab" for x in (F.floor(m[half] / 256), m[half] % 256)]))
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """Another day of the same span; null stays null."""
+    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+    mixed = _permute_pair(F.floor(number / DAYS[1]), number % DAYS[1], DAYS, key)
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), (mixed["a"] * DAYS[1] + mixed["b"]).cast("int"))
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same span; text that is no day of the calendar stays."""
-    day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    mixed = _permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key)
-    other = F.date_add(F.lit(FIRST_DAY).cast("date"), (mixed["a"] * DAYS[1] + mixed["b"]).cast("int")).cast("string")
-    return F.coalesce(other, value)
+    """Another ISO date; text that is no day of the calendar stays."""
+    return F.coalesce(_other_day(value.try_cast("date"), key).cast("string"), value)
+
+
+def _written_date(value: Column, key: str) -> Column:
+    """Another date in the same order of day and month, with the same separators.
+
+    With slashes the month comes first, else the day, unless the calendar rules that out.
+    Dates in the rarer order stay among those whose day can't be a month, so none meets
+    a date in the usual order. Text that is no day of the calendar stays.
+    """
+    mark = F.regexp_extract(value, "[./-]", 0)
+    parts = F.split(value, "[./-]")
+    date = lambda month, day: F.concat_ws("-", parts[2], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")).try_cast("date")
+    written = lambda day, month_first: F.when(month_first, F.concat(F.date_format(day, "MM"), mark, F.date_format(day, "dd"), mark, F.date_format(day, "yyyy"))
+                                              ).otherwise(F.concat(F.date_format(day, "dd"), mark, F.date_format(day, "MM"), mark, F.date_format(day, "yyyy")))
+    slashes = mark == "/"
+    usual = F.when(slashes, date(0, 1)).otherwise(date(1, 0))
+    rare = F.when(slashes, date(1, 0)).otherwise(date(0, 1))
+    # Three in five days are late enough, so the walk ends long before its 60 steps.
+    late = F.aggregate(F.sequence(F.lit(1), F.lit(60)), _other_day(rare, key),
+                       lambda day, _: F.when(F.dayofmonth(day) > 12, day).otherwise(_other_day(day, key)))
+    return F.when(usual.isNotNull(), written(_other_day(usual, key), slashes)).when(rare.isNotNull(), written(late, ~slashes)).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one personal value, by its format. Mail addresses keep their domain."""
     name = F.split_part(value, F.lit("@"), F.lit(1))
     return (F.when(value.contains("@"), F.concat(_permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
-            .when(value.contains("."), _ip_address(value, key))
+            .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _ip_address(value, key))
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, key))
+            .when(value.rlike(r"^\d\d?([./-])\d\d?\1\d{4}$"), _written_date(value, key))
+            .when(value.rlike("^[A-Z]"), _iban(value, key))
             .otherwise(_number(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace every personal value in ``column``; all rows and other columns stay as they are.
 
-    Personal are mail and IP addresses, ISO dates, phone numbers, and account, card and
-    social security numbers. Null and empty texts, and texts without such values, do not change.
+    Personal are mail and IP addresses, dates in digits, phone numbers, and account (also IBAN),
+    card and social security numbers. Null and empty texts, and texts without such values, do not change.
     """
     text = F.col(f"`{column}`")
     found, between = F.regexp_extract_all(text, F.lit(PERSONAL), 0), F.split(text, PERSONAL, -1)

@@ -1,5 +1,6 @@
 """Pseudonyms keep their format, link equal values and leave other text alone."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -44,3 +45,30 @@ def test_different_values_stay_different(spark):
     numbers = spark.range(1000).select(F.format_string("%03d-00-0000", "id").alias("v"))
     for values in (days, numbers):
         assert values.select(pseudonym(F.col("v"), "k")).distinct().count() == values.count()
+
+
+def test_further_formats_are_replaced_within_their_format(spark):
+    # Personal data made up for this test.
+    values = ["555-123-4567", "555.123.4567", "+1.555.123.4567", "1-555-123-4567", "12/31/1999", "31/12/1999", "31.12.1999", "12.31.1999", "31-12-1999",
+              "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "3782 822463 10005"]
+    new = replaced(spark, ["\n".join(values)])[0].split("\n")
+    assert all(a != b and shape(a) == shape(b) for a, b in zip(values, new)), new
+    for old, value in zip(values[4:9], new[4:9]):
+        first, second, year = map(int, re.split("[./-]", value))
+        month, day = (first, second) if old.startswith("12") else (second, first)
+        dt.date(year, month, day)
+    for iban in (v.replace(" ", "") for v in new[9:11]):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert [v[:2] for v in new[9:11]] == ["DE", "GB"]
+    digits = [int(d) for d in new[11] if d.isdigit()][::-1]
+    assert sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
+    stamp, day = replaced(spark, ["1999-12-31T23:59:58Z", "1999-12-31"])
+    assert stamp == day + "T23:59:58Z" and day != "1999-12-31"
+    same = ["31.02.1999", "13/13/1999", "DE00370400440532013000", "version 1.12.2019.4"]
+    assert replaced(spark, same) == same
+
+
+def test_written_dates_stay_different(spark):
+    day = F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int"))
+    days = spark.range(1000).select(F.explode(F.array(F.date_format(day, "MM/dd/yyyy"), F.date_format(day, "dd/MM/yyyy"))).alias("v")).distinct()
+    assert days.select(pseudonym(F.col("v"), "k")).distinct().count() == days.count()
