@@ -107,8 +107,17 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without further near copies: one of each group stays."""
-    return _keep(docs, near_duplicates.near_duplicates(docs).where("kept").select("doc_id"))
+    """The rows of ``docs`` without further near copies: of each group, one with the least ``doc_id`` stays.
+
+    Rows are told apart by a key of their own, so those with null or repeated ids are compared, too.
+    """
+    # Written once, as the keys could differ from read to read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
