@@ -1,7 +1,7 @@
 """Training-data jobs over a folder of tables: each takes ``(spark, tables_dir)``.
 
-They apply this package's operators to ``documents``, ``pages``, ``labels`` and
-``embeddings`` and add digests, so that runs can be compared without their bulk.
+They apply this package's operators to ``documents``, ``pages``, ``labels``, ``embeddings``
+and ``benchmark`` and add digests, so that runs can be compared without their bulk.
 Vocabularies are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldflow.jobs import table
-from fieldflow.llm import (byte_bpe, lm_scores, near_duplicates, packing, pseudonyms, quality_rules, secrets, token_counts,
-                           url_filters, vector_search)
+from fieldflow.llm import (byte_bpe, exact_duplicates, lm_scores, near_duplicates, packing, pseudonyms, quality_rules, ranked_search,
+                           secrets, token_counts, url_filters, vector_search)
 from fieldflow.llm.common import materialize
 from fieldflow.llm.word_tokens import WordTokenizer
 
@@ -101,6 +101,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space, and which one to keep."""
+    return exact_duplicates.exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
     return _keep(docs, _judged(docs, labels).where("kept").select("doc_id"))
