@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,25 @@ def labels_from_bounds(lo: Column, hi: Column, tz: str = DEFAULT_TZ, time_unit:
     ]
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """How a store buckets time: boundary days (a Quartz cron expression), zone, and the unit of its epoch times."""
+
+    cron: str = "0 0 0 1/10 * ?"
+    tz: str = DEFAULT_TZ
+    time_unit: str = "s"
+
+    def labels(self, epoch_seconds: Column | str) -> list[Column]:
+        """The four partition labels of the bucket holding a time."""
+        if self.cron == Calendar.cron:
+            return bucket_labels(epoch_seconds, self.tz, self.time_unit)
+        return labels_from_bounds(*boundary_dates(epoch_seconds, days_from_cron(self.cron), self.tz), self.tz, self.time_unit)
+
+    def time(self, epoch_seconds: Column) -> Column:
+        """A time in whole units of the store."""
+        return F.floor(epoch_seconds * F.lit({"s": 1, "ms": 1000}[self.time_unit])).cast("bigint")
+
+
 def bucket_labels(epoch_seconds: Column | str, tz: str = DEFAULT_TZ, time_unit: str = "s") -> list[Column]:
     """``_year``, ``_month``, ``_day`` and ``_time_range`` of the ten-day bucket of a time.
 
@@ -129,13 +149,21 @@ def _least(cols: list[Column]) -> Column:
 
 
 def calendar_bounds(epoch_seconds: Column | str, days: Sequence[int], tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
-    """Epoch seconds of the last boundary at or before the time and the first one after it.
+    """Epoch seconds of the last boundary at or before the time and the first one after it."""
+    lo, hi = boundary_dates(epoch_seconds, days, tz)
+    return local_midnight(lo, tz), local_midnight(hi, tz)
+
+
+def boundary_dates(epoch_seconds: Column | str, days: Sequence[int], tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
+    """Local dates of the last boundary at or before the time and the first one after it.
 
     ``days`` are the boundary days of every month at local midnight; a month without
     such a day skips it. Built from per-day comparisons, so it stays in generated code.
     """
     days = sorted(set(days))
     d = local_date(epoch_seconds, tz)
+    if days == list(range(1, 32)):
+        return d, F.date_add(d, 1)
     dom = F.dayofmonth(d)
     month_start = F.trunc(d, "month")
 
@@ -153,6 +181,4 @@ def calendar_bounds(epoch_seconds: Column | str, days: Sequence[int], tz: str =
         nxt = F.add_months(month_start, k)
         lo_candidates.append(F.date_add(prev, _greatest([F.when(F.lit(b) <= month_len(prev), F.lit(b)) for b in days]) - 1))
         hi_candidates.append(F.date_add(nxt, _least([F.when(F.lit(b) <= month_len(nxt), F.lit(b)) for b in days]) - 1))
-    lo = F.coalesce(*lo_candidates)
-    hi = F.coalesce(*hi_candidates)
-    return local_midnight(lo, tz), local_midnight(hi, tz)
+    return F.coalesce(*lo_candidates), F.coalesce(*hi_candidates)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldflow.functions.buckets import Calendar
 from fieldflow.jobs import table
 from fieldflow.operators.rules import load_rule_set, reject_counts
 from fieldflow.plans import landing_reports as reports
@@ -18,6 +21,7 @@ from fieldflow.plans.ingest import (
     store_keys,
     valid_rows,
 )
+from fieldflow.plans.read_store import read_store_path
 from fieldflow.session import work_path
 from fieldflow.sources.landing import TELEMETRY_FIELDS, landing_lines_in_files, parse_landing
 
@@ -113,6 +117,41 @@ def ingest_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return read_quarantine(spark, target).select(*INGESTED_COLUMNS)
 
 
+SITE, WINDOW = "брусничное", (1574154000, 1576832400)
+"""Site and time window (epoch seconds) of the report on an ingested store."""
+
+
+def ingested_store_read(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest into daily buckets, then read one site's pressures and temperatures back by address and window."""
+    target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
+    lines, rules = landing_lines(spark, tables), load_rules(spark, tables, "telemetry")
+    ingest_lines(lines, rules, target, input_batch_id(lines), calendar=Calendar("0 0 0 * * ?"))
+    found = read_store_path(spark, target.store, address=f"*_site={SITE}", metrics="pressure,temperature", tws=WINDOW[0], twf=WINDOW[1],
+                            sep="_", prefix=True)
+    metrics = [f"{kind}_{metric}" for kind in ("collector", "pump", "well") for metric in ("pressure", "temperature")]
+    # A type that has never sent a valid row is not in the store.
+    return found.select(*store_keys(rules), "_time", *[F.col(m) if m in found.columns else F.lit(None).cast("double").alias(m) for m in metrics])
+
+
+CHANGED_RULES = {"known_type": "_type IN ('well', 'collector', 'pump', 'flowmeter')",
+                 "pressure_range": "pressure IS NULL OR pressure BETWEEN 0 AND 60"}
+CHANGED_BEFORE = "2019-12-15"
+
+
+def ingest_rule_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest every daily batch, then the earlier ones again under changed rules; rows stored and quarantined per batch and type."""
+    rules, lines, batch = load_rules(spark, tables, "telemetry"), landing_lines(spark, tables), file_date_batch("file_name")
+    target = IngestTarget(work_path(spark, "store"), work_path(spark, "quarantine"))
+    ingest_lines(lines, rules, target, batch)
+    changed = replace(rules, validate=tuple((name, CHANGED_RULES.get(name, rule)) for name, rule in rules.validate))
+    ingest_lines(lines.where(batch < CHANGED_BEFORE), changed, target, batch)
+    count = lambda rows, name: rows.groupBy("_batch", "_type").agg(F.count(F.lit(1)).alias(name))
+    schema = valid_rows(parse_landing(lines), rules).schema
+    counts = count(read_ingested(spark, target, rules, schema), "stored").unionByName(
+        count(read_quarantine(spark, target, by_batch=True, row_schema=schema), "quarantined"), allowMissingColumns=True)
+    return counts.groupBy("_batch", "_type").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("stored", "quarantined")])
+
+
 def demo_ingest_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest with the demo rules and count the rows of every written leaf partition."""
     rules = load_rules(spark, tables, "demo")

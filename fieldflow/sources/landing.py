@@ -14,14 +14,14 @@ decoded text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from fieldflow.sources.store import list_files
+from fieldflow.sources.store import list_files, literal_path
 
 # Fields of the telemetry feed and their types; any other field is read as a string.
 TELEMETRY_FIELDS: dict[str, str] = {
@@ -43,6 +43,8 @@ TELEMETRY_FIELDS: dict[str, str] = {
 }
 
 TIME_FIELD = "omds_ts"
+UNDECLARED = "_undeclared"
+"""Column that keeps a row's fields outside the declared ones."""
 
 _WRAP_SUFFIX = ",null]"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -83,6 +85,24 @@ def classify_lines(lines: DataFrame, fields: list[str] | None = None) -> DataFra
     return parsed.withColumn("_kind", kind).drop("_n")
 
 
+def undeclared_fields(line: Column | str, declared: Iterable[str]) -> Column:
+    """The fields of a line's object that are not ``declared``, as JSON text; NULL if it has no other.
+
+    Each value is kept as the text that a declared string field would hold, so ``read_undeclared``
+    gives what declaring the field from the start would have given.
+    """
+    fields = F.map_filter(F.from_json(line, "map<string,string>", _STRICT), lambda name, value: ~name.isin(*declared) & value.isNotNull())
+    return F.when(F.size(fields) > 0, F.to_json(fields))
+
+
+def read_undeclared(rows: DataFrame, field_types: Mapping[str, str], column: str = UNDECLARED) -> DataFrame:
+    """``rows`` with columns for fields that were stored before anyone declared them."""
+    text = T.StructType([T.StructField(name, T.StringType()) for name in field_types])
+    parsed = rows.withColumn("_parsed", F.from_json(column, text))
+    others = [F.col(f"`{c}`") for c in rows.columns if c not in field_types]
+    return parsed.select(*others, *typed_fields(field_types, "_parsed"))
+
+
 def typed_fields(field_types: Mapping[str, str], source: str = "_j") -> list[Column]:
     """Cast each text field of ``source`` to its declared type, in name order."""
     out = []
@@ -132,9 +152,12 @@ def landing_lines_in_files(lines: DataFrame) -> DataFrame:
     return lines.where(landing_file_filter("file_name"))
 
 
-def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = False) -> DataFrame:
+def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = False,
+                      files: Iterable[str] | None = None) -> DataFrame:
     """One text scan of ``<path>/*.jsonl``; other files and subdirectories are not read.
 
+    With ``files`` only the files of these names are read, and each of them must exist.
+
     With ``skip_unreadable`` files that vanish or cannot be read end early instead of
     failing the job (off by default, so a lost file is never silent). Lines read before
     the fault are still there; ``landing_files`` tells which files are whole.
@@ -145,13 +168,15 @@ def read_landing_text(spark: SparkSession, path: str, skip_unreadable: bool = Fa
     gives zero rows.
     """
     schema = "file_name string, line string, _block bigint, _rid bigint"
+    folder = path.rstrip("/")
+    paths = [f"{folder}/*.jsonl"] if files is None else [f"{folder}/{literal_path(name)}" for name in files]
     try:
         reader = spark.read.option("lineSep", "\n")
         if skip_unreadable:
             reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-        raw = reader.text(f"{path.rstrip('/')}/*.jsonl")
+        raw = reader.text(paths)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        if files is None and ("PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e)):
             return spark.createDataFrame([], schema)
         raise
     return raw.select(

@@ -11,13 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+from fieldflow.operators.predicates import HIVE_NULL, address_filter, time_partition_filter
+
+BATCH_LEVEL, TIME_LEVEL = "_batch", "_time_range"
 
 
 def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,16 +65,25 @@ def append_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
          .partitionBy(*keys).parquet(path))
 
 
-def append_new(df: DataFrame, path: str) -> None:
-    """Append the distinct rows of ``df`` that an unpartitioned table does not hold yet.
+def replace_batches(df: DataFrame, path: str, keys: Sequence[str], batches: Sequence[str | None]) -> None:
+    """Write ``df`` partitioned by ``keys``, of which the first names each row's batch.
 
-    Appending the same rows again, or retrying after a failure, changes nothing.
+    Everything that the table held of ``batches`` goes, also in partitions that ``df`` does not
+    fill, and other batches stay as they are. Batches the table lacks, as in every first ingest,
+    cost nothing; one it holds is emptied by a static overwrite of its folder before the write.
     """
-    spark = df.sparkSession
-    new = df.distinct()
+    spark, (batch, *below) = df.sparkSession, keys
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folders = [f"{path}/{batch}={HIVE_NULL if name is None else escape(name)}" for name in batches]
+    nothing = df.drop(batch).limit(0)
+
+    def clear(folder: str) -> None:
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*below).parquet(folder)
+
     if path_exists(spark, path):
-        new = new.subtract(spark.read.schema(df.schema).parquet(path))
-    new.write.mode("append").parquet(path)
+        with ThreadPool(8) as pool:
+            pool.map(clear, [folder for folder in folders if path_exists(spark, folder)])
+    append_partitions(df, path, keys)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -134,7 +147,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def _key_names() -> Column:
     dirs = F.slice(F.split("path", "/"), 1, F.size(F.split("path", "/")) - 1)
-    return F.transform(dirs, lambda d: F.substring_index(d, "=", 1))
+    # The level that tells ingest batches apart is no key of the data.
+    return F.filter(F.transform(dirs, lambda d: F.substring_index(d, "=", 1)), lambda name: name != BATCH_LEVEL)
 
 
 def key_sequences(listing: DataFrame) -> list[list[str]]:
@@ -148,45 +162,88 @@ def key_sequences(listing: DataFrame) -> list[list[str]]:
     return sorted([list(r["keys"]) for r in rows], key=lambda ks: (len(ks), ks))
 
 
-def path_keys(path: Column, keys: Sequence[str]) -> list[Column]:
-    """The value of each ``key=value`` directory in a file's URI, as written text; NULL where the path has none."""
-    plain = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))  # a plus sign is no blank in a path
+def _all_keys(sequences: list[list[str]]) -> list[str]:
+    return list(dict.fromkeys(key for sequence in reversed(sequences) for key in sequence))
+
+
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))  # a plus sign is no blank in a path
+
+
+def path_keys(path: Column, keys: Sequence[str], is_uri: bool = True) -> list[Column]:
+    """The value of each ``key=value`` directory in a file's path, as written text; NULL where the path has none.
+
+    ``is_uri`` says that the path is encoded once more, as ``_metadata.file_path`` is.
+    """
     out = []
     for key in keys:
-        value = F.regexp_extract(plain(path), f"/{re.escape(key)}=([^/]*)/", 1)
-        out.append(F.when((value != "") & (value != HIVE_NULL), plain(value)).alias(key))
+        value = F.regexp_extract(_decoded(path) if is_uri else path, f"(?:^|/){re.escape(key)}=([^/]*)/", 1)
+        out.append(F.when((value != "") & (value != HIVE_NULL), _decoded(value)).alias(key))
     return out
 
 
-def read_store_root(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
-    """Read every stored row under a root that holds several object types and leaf schemas.
+def read_store_root(spark: SparkSession, root: str, listing: DataFrame | None = None, address: str | None = None,
+                    tws: int | None = None, twf: int | None = None, data_schema: T.StructType | None = None) -> DataFrame:
+    """Read the stored rows under a root that holds several object types and leaf schemas.
 
-    One recursive scan reads all leaves, whatever their depth, with their schemas merged
+    One recursive scan reads the leaves, whatever their depth, with their schemas merged
     by name. Partition keys are text taken from each file's path, so ``07`` stays ``07``.
+    ``address`` and the window of ``_time_range`` labels choose leaves from the file listing
+    before anything is read, so the files of other leaves are never opened; with
+    ``data_schema`` not even their footers are.
     """
-    sequences = key_sequences(listing if listing is not None else list_files(spark, root))
-    if not sequences:
+    listing = (listing if listing is not None else list_files(spark, root)).where(F.col("path").endswith(".parquet"))
+    keys = _all_keys(key_sequences(listing))
+    if not keys and listing.isEmpty():
         return spark.createDataFrame([], "_time bigint")
-    keys = list(dict.fromkeys(k for sequence in reversed(sequences) for k in sequence))
-    rows = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
-    return rows.select(*path_keys(F.col("_metadata.file_path"), keys), *[F.col(f"`{c}`") for c in rows.columns])
-
-
-def object_types(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
-    """The object types stored below ``root``, one folder each: their rows and partition keys.
-
-    Every type keeps its own keys and stored columns. Filters on the keys prune its scan,
-    unless its leaves lie at different depths.
+    chosen = address_filter(address, keys)
+    if TIME_LEVEL in keys and (tws or twf):
+        chosen = chosen & time_partition_filter(tws, twf, TIME_LEVEL)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    schema = data_schema or reader.option("mergeSchema", "true").parquet(root).schema
+    paths = [root]
+    if address or tws or twf:
+        leaf = F.regexp_extract("path", "^(.*)/", 1).alias("leaf")
+        leaves = listing.select(leaf, *path_keys(F.col("path"), keys, is_uri=False)).where(chosen).select("leaf").distinct()
+        paths = [f"{root.rstrip('/')}/{literal_path(r['leaf'])}" for r in leaves.collect()]  # Spark lists them on the driver, too
+        if not paths:
+            return spark.createDataFrame([], T.StructType([*[T.StructField(k, T.StringType()) for k in keys], *schema.fields]))
+    rows = reader.schema(schema).parquet(*paths)
+    rows = rows.select(*path_keys(F.col("_metadata.file_path"), keys), *[F.col(f"`{c}`") for c in rows.columns])
+    return rows.where(chosen)  # a chosen leaf may have others below it
+
+
+def literal_path(path: str) -> str:
+    """A path in which no character is a wildcard."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
+def object_types(spark: SparkSession, root: str, type_key: str = "_type") -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The object types stored below ``root``: their rows and partition keys.
+
+    A type is a value of the partition key ``type_key``, at whatever level it is, or else a
+    folder directly below the root. Every type keeps its own keys and stored columns. Filters
+    on the keys prune its scan, unless its leaves lie at different depths.
     """
     listing = list_files(spark, root).where(F.col("path").endswith(".parquet"))
-    name = F.substring_index("path", "/", 1)
+    level = F.regexp_extract("path", f"(?:^|/)({re.escape(type_key)}=[^/]*)/", 1)
+    kinds = [r[0] for r in listing.select(level).where(level != "").distinct().collect()]
+    if not kinds:
+        level = F.substring_index("path", "/", 1)
+        kinds = [r[0] for r in listing.where(~level.contains("=") & F.col("path").contains("/")).select(level).distinct().collect()]
     found = {}
-    for (kind,) in listing.where(~name.contains("=") & F.col("path").contains("/")).select(name).distinct().collect():
-        below = listing.where(name == kind).withColumn("path", F.substring("path", len(kind) + 2, 1 << 30))
+    for kind in kinds:
+        below, base = listing.where(level == kind), root.rstrip("/")
+        if "=" in kind:
+            above = [r[0] for r in below.select(F.size(F.split(F.substring_index("path", kind, 1), "/")) - 1).distinct().collect()]
+            paths = ["/".join([base, *["*"] * depth, literal_path(kind)]) for depth in above]
+            name = unquote(kind.split("=", 1)[1])
+        else:
+            below = below.withColumn("path", F.substring("path", len(kind) + 2, 1 << 30))
+            base, paths, name = f"{base}/{kind}", None, kind
         sequences = key_sequences(below)
         if len(sequences) == 1:
-            found[kind] = scan_store(spark, f"{root.rstrip('/')}/{kind}", sequences[0]), tuple(sequences[0])
+            found[name] = scan_store(spark, base, sequences[0], paths=paths), tuple(sequences[0])
         else:
-            rows = read_store_root(spark, f"{root.rstrip('/')}/{kind}", below)
-            found[kind] = rows, tuple(dict.fromkeys(k for sequence in reversed(sequences) for k in sequence))
+            found[name] = read_store_root(spark, base, below), tuple(_all_keys(sequences))
     return found

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from fieldflow.operators.rules import RuleSet, reject_counts, split_valid
 from fieldflow.plans import landing_reports as reports
 from fieldflow.plans.ingest import IngestTarget, ingest_landing, read_ingested, read_quarantine, valid_rows
-from fieldflow.sources.landing import TELEMETRY_FIELDS, landing_files, malformed_lines, parse_landing, read_landing, read_landing_text
+from fieldflow.sources.landing import TELEMETRY_FIELDS, landing_files, malformed_lines, parse_landing, read_landing, read_landing_text, read_undeclared
 from fieldflow.sources.store import list_files
 from fieldflow.plans.catalog import partition_tree
 
 # Made-up landing lines for the tests.
 LINES = [
-    ("1605593222.887706.jsonl", 1, '{"omds_uid": "first", "omds_hash": 2, "omds_ts": 1605593000}'),
-    ("1605593222.887706.jsonl", 2, '{"omds_uid": "second", "omds_hash": 4, "omds_ts": null}'),
-    ("1605593222.887706.jsonl", 3, '{"omds_uid": "third", "omds_hash": 6}'),
+    ("1605593222.887706.jsonl", 1, '{"omds_uid": "dev-a", "omds_hash": 71, "omds_ts": 1605593000}'),
+    ("1605593222.887706.jsonl", 2, '{"omds_uid": "dev-b", "omds_hash": -8, "omds_ts": null}'),
+    ("1605593222.887706.jsonl", 3, '{"omds_uid": "dev-c", "omds_hash": 15}'),
     ("1605593222.887706.jsonl", 4, '   '),
     ("1605593222.887706.jsonl", 5, '{"omds_uid": "trunc'),
     ("1605593222.887706.jsonl", 6, '{"omds_uid": "x"}}'),
@@ -32,7 +32,7 @@ def lines_df(spark, rows=LINES):
 
 def test_event_time_is_filled_from_file_name(spark):
     rows = {r["omds_uid"]: r["omds_ts"] for r in parse_landing(lines_df(spark)).collect() if r["omds_uid"]}
-    assert rows == {"first": 1605593000.0, "second": 1605593222.887706, "third": 1605593222.887706}
+    assert rows == {"dev-a": 1605593000.0, "dev-b": 1605593222.887706, "dev-c": 1605593222.887706}
 
 
 def test_malformed_lines_are_set_aside(spark):
@@ -100,9 +100,9 @@ DEMO = RuleSet(enrich=(("x", "10"), ("y", "20")), validate=(("x_is_10", "x = 10"
 
 def test_demo_ingest_writes_the_known_partition_and_tree(spark, scratch):
     landing = os.path.join(scratch, "landing")
-    write_files(landing, {"1608017702.553158.jsonl": '{"omds_uid": "first", "omds_hash": 2}\n'})
+    write_files(landing, {"1608017702.553158.jsonl": '{"omds_uid": "dev-a", "omds_hash": 71}\n'})
     target = IngestTarget(os.path.join(scratch, "tds"), os.path.join(scratch, "quarantine"))
-    ingest_landing(spark, landing, DEMO, target, batch_id="b1")
+    ingest_landing(spark, landing, DEMO, target)
     tree = [r["path"] for r in partition_tree(list_files(spark, target.store), "tds").orderBy("n").collect()]
     assert tree == [
         "+--tds/",
@@ -125,7 +125,8 @@ def test_batches_and_replay_keep_each_batch_once(spark, scratch):
     store = read_ingested(spark, target, DEMO, schema, types)
     counts = {r["_batch"]: r["count"] for r in store.groupBy("_batch").count().collect()}
     assert counts == {"b0": 5, "b1": 5}
-    assert read_quarantine(spark, target, "malformed").count() == 3  # ingested three times, held once
+    held = read_quarantine(spark, target, "malformed", by_batch=True).collect()
+    assert sorted((r["_batch"], r["line_no"]) for r in held) == [(b, n) for b in ("b0", "b1") for n in (5, 6, 7)]
 
 
 def test_landing_reports_on_hand_made_lines(spark):
@@ -159,14 +160,16 @@ def test_ingesting_a_grown_directory_stores_each_row_once(spark, scratch):
     target = IngestTarget(os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
     row = '{"omds_uid": "dev-1", "omds_ts": 1605593000.5, "object_type": "well"}'
     write_files(landing, {"1605593222.5.jsonl": row + "\n{broken\n"})
-    types = ingest_landing(spark, landing, DEMO, target)
+    ingest_landing(spark, landing, DEMO, target)
     write_files(landing, {"1605593322.5.jsonl": row.replace("dev-1", "dev-2") + "\n"})
     ingest_landing(spark, landing, DEMO, target)
     schema = valid_rows(parse_landing(read_landing_text(spark, landing)), DEMO).schema
-    stored = read_ingested(spark, target, DEMO, schema, types).select("omds_uid").collect()
+    stored = read_ingested(spark, target, DEMO, schema).select("omds_uid").collect()
     assert sorted(r[0] for r in stored) == ["dev-1", "dev-2"]
     assert [r["line"] for r in read_quarantine(spark, target, "malformed").collect()] == ["{broken"]
-    assert not [f for f in os.listdir(target.quarantine) if "=" in f]
+    # The quarantine is partitioned by nothing but the batch that owns the rows.
+    assert all(f.startswith("_batch=") for f in os.listdir(target.quarantine) if "=" in f)
+    assert not [f for _, folders, _ in os.walk(os.path.join(target.quarantine)) for f in folders if "=" in f and not f.startswith("_batch=")]
 
 
 def test_json_is_taken_strictly(spark):
@@ -183,7 +186,8 @@ def test_undeclared_fields_are_read_and_stored_as_text(spark, scratch):
     assert {r["omds_uid"]: (r["valve"], r["odd`name"]) for r in rows.collect()} == {"a": ("7", None), "b": (None, '{"k":1}')}
     target = IngestTarget(os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
     ingest_landing(spark, landing, DEMO, target)
-    assert {r["valve"] for r in spark.read.parquet(target.store).select("valve").collect()} == {"7", None}
+    stored = read_undeclared(read_ingested(spark, target, DEMO), {"valve": "bigint", "odd`name": "struct<k:int>"})
+    assert {r["omds_uid"]: (r["valve"], r["odd`name"]) for r in stored.collect()} == {"a": (7, None), "b": (None, (1,))}
 
 
 def test_unreadable_files_are_skipped_whole_and_only_when_asked(spark, scratch):

@@ -45,11 +45,11 @@ def test_incremental_ingest_restarts_without_duplicates_and_archives(spark, scra
     for name, lines in {**WAVE1, **WAVE2}.items():
         _write(everything, name, lines)
     batch = IngestTarget(os.path.join(scratch, "b-store"), os.path.join(scratch, "b-quarantine"))
-    types = ingest_landing(spark, everything, RULES, batch)
+    ingest_landing(spark, everything, RULES, batch)
     schema = valid_rows(parse_landing(read_landing_text(spark, everything)), RULES).schema
     cols = [f.name for f in schema.fields]
-    got = read_ingested(spark, stream, RULES, schema, types).select(*cols)
-    want = read_ingested(spark, batch, RULES, schema, types).select(*cols)
+    got = read_ingested(spark, stream, RULES, schema).select(*cols)
+    want = read_ingested(spark, batch, RULES, schema).select(*cols)
     assert got.count() == 4
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     bad = read_quarantine(spark, stream, "malformed").collect()
