@@ -226,3 +226,8 @@ def pad_store_stacked(spark: SparkSession, tables: str) -> DataFrame:
               "collector": TypeStore(collector_store(spark, tables), COLLECTOR_KEYS)}
     out = read_store(stores, address="*_pad_num=17а", metrics="adkuWellInputP,adkuVrbPcollector", sep="_")
     return out.select(*WELL_KEYS, "_time", "collector_adkuVrbPcollector", "well_adkuWellInputP")
+
+
+def well_downtime_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Each well's shutdowns with the liquid production lost."""
+    return W.well_downtime_losses(well_store(spark, tables))

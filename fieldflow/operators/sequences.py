@@ -90,3 +90,30 @@ def runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Colu
     return joined.withColumn("_run", run_start).groupBy("_key", *keys, "_run").agg(
         F.max(value).alias(value), F.min(order).alias("start"), F.max(order).alias("end"),
         F.count(F.lit(1)).alias("length")).drop("_run", "_key")
+
+
+def last_known(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str, chunk: Column | None = None) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of the same entity, up to and including each row."""
+    chunk = chunk if chunk is not None else day_chunk(order)
+    so_far = Window.partitionBy("_key", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = (df.withColumn("_key", _entity(keys)).withColumn("_chunk", chunk).withColumn("_value", value)
+              .withColumn("_inner", F.last("_value", ignorenulls=True).over(so_far)))
+    last = staged.groupBy("_key", "_chunk").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_last"))
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select("_key", "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    return staged.join(carry, ["_key", "_chunk"], "left").select(
+        *[F.col(f"`{c}`") for c in df.columns], F.coalesce("_inner", "_carry").alias(name))
+
+
+def spans(df: DataFrame, keys: Sequence[str], order: str, on: str, **found: Column) -> DataFrame:
+    """Maximal runs of rows in which the boolean column ``on`` holds, per entity.
+
+    One row per run: keys, ``start`` (its first ``order``), ``end`` (the next ``order`` at which
+    ``on`` does not hold, NULL if none follows) and the greatest value of each column in ``found``
+    over the run's own rows, which may refer to ``start``. ``on`` must not be NULL.
+    """
+    marked = with_previous(df, keys, order, [on])
+    first = F.when(F.col(on) & ~F.coalesce(F.col(f"prev_{on}"), F.lit(False)), F.col(order))
+    marked = last_known(marked, keys, order, first, "start").where(F.col("start").isNotNull())
+    return marked.groupBy(*keys, "start").agg(F.min(F.when(~F.col(on), F.col(order))).alias("end"),
+                                              *[F.max(F.when(F.col(on), value)).alias(name) for name, value in found.items()])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldflow.functions.buckets import DEFAULT_TZ, local_date, local_midnight
 from fieldflow.operators.observations import readings
-from fieldflow.operators.sequences import runs, with_previous
+from fieldflow.operators.sequences import last_known, runs, spans, with_previous
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -307,3 +307,32 @@ def well_interference(wells: DataFrame, min_shared_hours: int = 2) -> DataFrame:
     return (pairs.groupBy("_deposit", "_pad_num", "well_a", "well_b")
             .agg(F.count(F.lit(1)).alias("shared_hours"), F.when(varies, correlation).alias("correlation"))
             .where(F.col("shared_hours") >= min_shared_hours))
+
+
+def well_downtime_losses(wells: DataFrame, running_status: float = 1.0) -> DataFrame:
+    """Each well's shutdowns, and the liquid it would have produced at its last rate before.
+
+    A shutdown lasts from the first reading with another status to the next running one; one that has
+    not ended, or has no earlier rate, has no known loss.
+    """
+    r = readings(wells, ["adkuWellStatus", "adkuWellLiquidDebit"])
+    r = r.select("_object", "_time", (clean("adkuWellStatus") != running_status).alias("stopped"),
+                 clean("adkuWellLiquidDebit").alias("rate")).where(F.col("stopped").isNotNull())
+    r = last_known(r, ["_object"], "_time", F.when(~F.col("stopped"), F.col("rate")), "last_rate")
+    found = spans(r, ["_object"], "_time", "stopped", rate=F.when(F.col("_time") == F.col("start"), F.col("last_rate")))
+    return found.select("_object", F.col("start").alias("start_time"), F.col("end").alias("end_time"), "rate",
+                        (F.col("rate") * (F.col("end") - F.col("start")) / DAY_MS).alias("lost_volume"))
+
+
+def well_pressures(wells: DataFrame) -> DataFrame:
+    """Each well's inlet pressure per instant, fault codes and missing values left out."""
+    return (wells.select("_object", "_time", clean("adkuWellInputP").alias("pressure")).where(F.col("pressure").isNotNull())
+            .groupBy("_object", "_time").agg(F.max("pressure").alias("pressure")))
+
+
+def pressure_alarms(pressures: DataFrame, above: float = 60.0, below: float = 50.0) -> DataFrame:
+    """Alarms that open above one pressure and close below another, with the greatest pressure of each."""
+    # Pressures between the two limits change nothing, and none of them is an alarm's greatest.
+    telling = pressures.where((F.col("pressure") > above) | (F.col("pressure") < below)).withColumn("high", F.col("pressure") > above)
+    found = spans(telling, ["_object"], "_time", "high", peak=F.col("pressure"))
+    return found.select("_object", F.col("start").alias("start_time"), F.col("end").alias("end_time"), "peak")
