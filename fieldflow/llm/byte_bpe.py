@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.common import CACHE_WORDS
+from fieldflow.llm.common import Cache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Where texts are split before merging; the public vocabularies were made with it."""
@@ -81,7 +81,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Pieces(dict):
+class _Pieces(Cache):
     """Ids of pre-tokens, merged as they are first asked for."""
 
     def __init__(self, rank_file: bytes):
@@ -89,11 +89,8 @@ class _Pieces(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         ids = merge_bytes(piece.encode(), self.ranks)
-        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return self.keep(piece, struct.pack(f"<{len(ids)}I", *ids))
 
 
 @lru_cache(maxsize=2)

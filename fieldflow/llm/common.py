@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldflow.session import work_path
 
-CACHE_WORDS = 1_000_000
-"""Distinct words a Python worker remembers before it starts afresh; bounds its memory."""
+CACHE_BYTES = 32 << 20
+"""About how much a Python worker remembers in one cache before that starts afresh. Workers live as long as the session."""
+
+
+class Cache(dict):
+    """Results by key, in bounded memory; subclasses compute them as they are first asked for."""
+
+    used = 0
+
+    def keep(self, key: str | bytes, value: bytes) -> bytes:
+        """Remember and return ``value``."""
+        self.used += 200 + len(key) + len(value)  # two objects and a place in the table
+        if self.used > CACHE_BYTES:
+            self.clear()
+            self.used = 0
+        self[key] = value
+        return value
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -36,3 +56,33 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
         found = (found ^ values[k:count + k]) * np.uint64(0x9E3779B97F4A7C15)
         found ^= found >> np.uint64(29)
     return found
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with ``most_bytes`` of text at most, or a single row with more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 64) -> Iterator[None]:
+    """Hand Python workers few rows at a time, for rows that hold a megabyte or so each."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in [c.lower() for c in df.columns]:
+        name += "_"
+    return name

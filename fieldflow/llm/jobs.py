@@ -8,6 +8,7 @@ Vocabularies are read from the folder that the environment variable TOKENIZER_DI
 from __future__ import annotations
 
 import os
+import secrets as secret_keys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,19 @@ from pyspark.sql import functions as F
 from fieldflow.jobs import table
 from fieldflow.llm import (byte_bpe, exact_duplicates, lm_scores, near_duplicates, packing, pseudonyms, quality_rules, ranked_search,
                            secrets, token_counts, url_filters, vector_search)
-from fieldflow.llm.common import materialize
+from fieldflow.llm.common import free_name, materialize
 from fieldflow.llm.word_tokens import WordTokenizer
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 """Verdict and the host and path it holds for; the longest fitting rule decides."""
 
-PSEUDONYM_KEY = "corpus-1"
-"""Default key of the pseudonyms. Give your own wherever they must not be traced back."""
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's ``spark.fieldflow.pseudonymKey``.
+
+    Without it every call draws a key and forgets it, so nobody can trace the pseudonyms back.
+    """
+    return spark.conf.get("spark.fieldflow.pseudonymKey", None) or secret_keys.token_hex(32)
 
 
 def tokenizer_file(name: str) -> str:
@@ -83,7 +89,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, their personal values replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +118,14 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with all their columns."""
-    return _keep(docs, _judged(docs, labels).where("kept").select("doc_id"))
+    """The rows of ``docs`` that the quality rules keep, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    rows, key = _numbered(docs)
+    own = rows.select(F.col(key).alias("row"), "doc_id").join(labels.select("doc_id", "quality"), "doc_id")
+    judged = _judged(rows.select(F.col(key).alias("doc_id"), "text"), own.select(F.col("row").alias("doc_id"), "quality"))
+    return rows.join(judged.where("kept").select(F.col("doc_id").alias(key)), key, "left_semi").select(*_names(docs))
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
@@ -121,15 +133,27 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by a key of their own, so those with null or repeated ids are compared, too.
     """
-    # Written once, as the keys could differ from read to read.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
-
-
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    # Rows without an id can't be told apart by it; none of them is dropped.
-    return docs.join(ids, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
+    rows, key = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), F.col("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("group").agg(first.alias(key))
+    return rows.join(kept, key, "left_semi").select(*_names(docs))
+
+
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with pseudonyms for personal values; where a text changes, ``n_chars`` is counted anew."""
+    before = free_name(docs, "before")
+    after = pseudonyms.pseudonymize(docs.withColumn(before, F.col("text")), key)
+    length = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    return after.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*_names(docs))
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, and the key's name. Written once, as keys could differ from read to read."""
+    key = free_name(docs, "row")
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
+def _names(docs: DataFrame) -> list:
+    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]

@@ -25,18 +25,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.common import materialize, window_hashes, word_hashes
+from fieldflow.llm.common import materialize, small_batches, text_slices, window_hashes, word_hashes
 
-BANDS, ROWS = 40, 7
-"""At a similarity of 0.85 a pair shares no band with a chance of about two in ten million."""
+HASHES = 280
+"""Values of a signature. The bands share them out."""
 COMPARED = 128
-"""Signature values that comparisons read; the bands use all ``BANDS * ROWS``."""
+"""Signature values that comparisons read."""
 BATCH = 32
 MISS_PROBABILITY = 1e-6
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 100_000, 500
 """About how much one comparison block holds."""
 
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
@@ -50,7 +50,7 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The signature: the least value of the set under each of ``BANDS * ROWS`` hash functions."""
+    """The signature: the least value of the set under each of ``HASHES`` hash functions."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_MULTIPLIERS), np.uint32(0xFFFFFFFF))
     for at in range(0, len(values), 256):
@@ -58,18 +58,28 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _banded(docs: DataFrame, size: int) -> DataFrame:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and values in each: the longest bands that miss a pair at ``percent`` at most once in a million."""
+    for rows in range(HASHES, 1, -1):
+        bands = HASHES // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISS_PROBABILITY:
+            return bands, rows
+    return HASHES, 1
+
+
+def _banded(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Set size, set key and band keys of every text; texts without words have no keys."""
+    shape = band_shape(percent)
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             counts, keys, bands = [], [], []
             for text in batch.column(1):
                 shingles = shingle_hashes(text.as_py(), size)
                 counts.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(np.frombuffer(b"".join(
-                    xxhash.xxh3_64_digest(rows.tobytes(), k) for k, rows in enumerate(min_hashes(shingles).reshape(BANDS, ROWS))),
+                    xxhash.xxh3_64_digest(rows.tobytes(), k) for k, rows in enumerate(min_hashes(shingles)[:shape[0] * shape[1]].reshape(shape))),
                     "<i8") if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -82,7 +92,7 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     """Signature and shingle set of every text, as little-endian numbers."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = [shingle_hashes(text.as_py(), size) for text in batch.column(1)]
             signatures = [(min_hashes(s)[:COMPARED] >> np.uint32(16)).astype("<u2").tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -220,7 +230,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     a ``doc_id``, each is grouped by its own text. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    banded = materialize(_banded(texts, shingle_size), "banded")
+    banded = materialize(_banded(texts, shingle_size, percent), "banded")
     classes = materialize(banded.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key")
                           .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
                           "classes")
@@ -230,12 +240,14 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
                        .dropDuplicates(["doc", "shingles"]), "sets")
 
     pivots = sets.select(F.col("doc").alias("pivot"), F.array(F.struct("doc", "signature", "shingles")).alias("one"))
-    links = materialize(_compare(_blocks(pairs, sets, "other").join(pivots, "pivot"), percent), "pivot-links")
+    with small_batches(docs.sparkSession):
+        links = materialize(_compare(_blocks(pairs, sets, "other").join(pivots, "pivot"), percent), "pivot-links")
     # Members without a link to their pivot may still link with its other members.
     apart = pairs.where("members > 1").join(links, (pairs["pivot"] == links["a"]) & (pairs["doc"] == links["b"]), "left_anti")
     apart = materialize(apart, "apart")
     others = pairs.join(apart.select("pivot").distinct(), "pivot", "left_semi")
-    more = _compare(_blocks(apart, sets, "one").join(_blocks(others, sets, "other"), "pivot"), percent)
+    with small_batches(docs.sparkSession):
+        more = materialize(_compare(_blocks(apart, sets, "one").join(_blocks(others, sets, "other"), "pivot"), percent), "other-links")
     components = connected_components(links.union(more))
 
     grouped = classes.join(components, classes["doc"] == components["node"], "left").select(

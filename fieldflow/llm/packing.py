@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from fieldflow.llm.word_tokens import WordTokenizer
 
 OPEN_WINDOWS = 4096
-"""Partially filled windows a task keeps; beyond it they are merged, which bounds its memory."""
+"""Partially filled windows a task keeps; beyond it the fullest are completed, which bounds its memory."""
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -47,7 +47,7 @@ class WindowPacker:
         if full < len(ids):
             self._place((doc_id, full // 4, ids[full:], total))
         if self.counts.sum() > OPEN_WINDOWS:
-            self.close(cut_last=False)
+            self.close(OPEN_WINDOWS)
 
     def _place(self, piece: tuple) -> None:
         length = len(piece[2]) // 4
@@ -71,17 +71,17 @@ class WindowPacker:
             self.windows[level].append(window)
             self.counts[level] += 1
 
-    def close(self, cut_last: bool = True) -> None:
-        """Complete the fullest open windows with pieces cut from the emptiest ones.
+    def close(self, still_open: int = 0) -> None:
+        """Complete the fullest open windows with pieces cut from the emptiest ones, until ``still_open`` are left.
 
-        The one window that stays partial is cut at powers of two, which need no padding.
+        If none may stay open, the last partial window is cut at powers of two, which need no padding.
         """
         waiting = [(level, w) for level in sorted(self.windows) for w in self.windows[level]]
         self.windows.clear()
         self.counts[:] = 0
         spare: list[tuple] = []
         low, high = 0, len(waiting) - 1
-        while low <= high:
+        while low <= high and high - low + 1 + bool(spare) > still_open:
             level, window = waiting[high]
             high -= 1
             while level < self.size and (spare or low <= high):
@@ -97,7 +97,9 @@ class WindowPacker:
             self._put(window, level)
         if spare:
             self._put(spare, sum(len(p[2]) for p in spare) // 4)
-        if cut_last:
+        for level, window in waiting[low:high + 1]:
+            self._put(window, level)
+        if not still_open:
             # At most one window is still partial here.
             rest = [p for level in sorted(self.windows) for w in self.windows[level] for p in w]
             self.windows.clear()

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 ROUNDS = 6
 """Feistel rounds; an even number, so that both halves end where they began."""
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!(?!T\d\d)[\w-])"
+DATE = (r"(?<![\w/-])(?:19|20)\d\d(?:-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!(?!T\d\d)[\w-])"
+        r"|/(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])(?![\w/]))")
 WRITTEN_DATE = r"(?<![\w./-])(?:0?[1-9]|[12]\d|3[01])(?:/(?:0?[1-9]|[12]\d|3[01])/|\.(?:0?[1-9]|[12]\d|3[01])\.|-(?:0?[1-9]|[12]\d|3[01])-)(?:19|20)\d\d(?!\w|[./-]\d)"
 IBAN = (r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?!\w)")
-PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}[.-]\d{4}"
-         r"|(?:1[.-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}))(?!\w)")
+PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}[.-]\d{4}"
+         r"|(?:1[.-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|\d{3} \d{3} \d{4})|0\d{2,4}[ /-]\d{6,8})(?!\w)")
 ACCOUNT = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{3}-\d{2}-\d{4})(?!\w)"
 PERSONAL = "|".join((EMAIL, IP_ADDRESS, DATE, WRITTEN_DATE, IBAN, PHONE, ACCOUNT))
 
@@ -115,8 +116,9 @@ def _other_day(day: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another ISO date; text that is no day of the calendar stays."""
-    return F.coalesce(_other_day(value.try_cast("date"), key).cast("string"), value)
+    """Another date of the form year, month, day; text that is no day of the calendar stays."""
+    day = F.date_format(_other_day(F.translate(value, "/", "-").try_cast("date"), key), "yyyy-MM-dd")
+    return F.coalesce(F.when(value.contains("/"), F.translate(day, "-", "/")).otherwise(day), value)
 
 
 def _written_date(value: Column, key: str) -> Column:
@@ -145,7 +147,7 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.split_part(value, F.lit("@"), F.lit(1))
     return (F.when(value.contains("@"), F.concat(_permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
             .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _ip_address(value, key))
-            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, key))
+            .when(value.rlike(r"^\d{4}([/-])\d\d\1\d\d$"), _date(value, key))
             .when(value.rlike(r"^\d\d?([./-])\d\d?\1\d{4}$"), _written_date(value, key))
             .when(value.rlike("^[A-Z]"), _iban(value, key))
             .otherwise(_number(value, key)))

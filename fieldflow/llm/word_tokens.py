@@ -14,14 +14,14 @@ from functools import lru_cache
 
 import regex
 
-from fieldflow.llm.common import CACHE_WORDS
+from fieldflow.llm.common import Cache
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Parts(dict):
+class _Parts(Cache):
     """Ids of the parts of words, encoded as they are first asked for."""
 
     def __init__(self, definition: str):
@@ -31,15 +31,12 @@ class _Parts(dict):
         self.byte_names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         # A byte-level vocabulary names each byte by a character; printable ASCII stands for itself.
         named = part if part.isascii() and part.isprintable() else self.byte_names(part)[0][0]
-        found = self[part] = _packed([token.id for token in self.merge(named)])
-        return found
+        return self.keep(part, _packed([token.id for token in self.merge(named)]))
 
 
-class _Words(dict):
+class _Words(Cache):
     """Ids of words, put together from their parts as they are first asked for."""
 
     def __init__(self, definition: str):
@@ -52,8 +49,6 @@ class _Words(dict):
         self.special = [token["content"].encode() for token in rules["added_tokens"]]
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         text = word.decode()
         if word.isalpha():  # ASCII letters only: one part
             found = self.parts[text]
@@ -62,8 +57,7 @@ class _Words(dict):
         else:
             parts = self.split(text if word.isascii() else self.tokenizer.normalizer.normalize_str(text))
             found = b"".join([self.parts[p] for p in parts])
-        self[word] = found
-        return found
+        return self.keep(word, found)
 
     def encode(self, text: str | None) -> bytes:
         raw = text.encode() if text else b""

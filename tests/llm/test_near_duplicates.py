@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from fieldflow.llm.near_duplicates import least_matches, near_duplicates
+from fieldflow.llm.near_duplicates import band_shape, least_matches, near_duplicates
 
 
 def by_all_pairs(texts, size, percent):
@@ -21,7 +21,7 @@ def by_all_pairs(texts, size, percent):
     return {d: (len(sets[d]), group[d], group[d] == d) for d in texts}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80), (3, 70), (2, 50)])
 def test_groups_match_all_pairs(spark, size, percent):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("aeinrst") for _ in range(5))
@@ -52,3 +52,10 @@ def test_rows_without_id_and_empty_tables(spark):
 
 def test_pruning_keeps_similar_pairs():
     assert all(least < 0.85 * n for least, n in zip(least_matches(0.85, 1e-6), (32, 64, 96, 128)))
+
+
+def test_bands_miss_no_pair_at_any_threshold():
+    assert band_shape(85) == (40, 7)
+    for percent in range(5, 101, 5):
+        bands, rows = band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-6

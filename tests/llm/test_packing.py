@@ -58,3 +58,19 @@ def test_window_that_documents_complete_is_chosen():
     for size in (5, 3, 6, 2):
         packer.add(size, b"\0\0\0\0" * size)
     assert [sorted(p[0] for p in w) for w in packer.done] == [[3, 5], [2, 6]]
+
+
+def test_too_many_open_windows_cut_few_documents(monkeypatch):
+    from fieldflow.llm import packing
+
+    monkeypatch.setattr(packing, "OPEN_WINDOWS", 20)
+    rng, packer, ids = random.Random(8), WindowPacker(1000), {}
+    for doc in range(400):
+        ids[doc] = np.full(rng.randint(501, 600), doc, "<u4").tobytes()  # no two fit into one window
+        packer.add(doc, ids[doc])
+        assert packer.counts.sum() <= 20 and sum(map(len, packer.windows.values())) == packer.counts.sum()
+    packer.close()
+    pieces = sorted((doc, start, part) for window in packer.done for doc, start, part, _ in window)
+    assert {doc: b"".join(part for d, _, part in pieces if d == doc) for doc in ids} == ids
+    assert all(sum(len(part) for _, _, part, _ in window) // 4 == 1000 for window in packer.done[:-20])
+    assert len({doc for doc, start, _ in pieces if start}) < 250  # the fullest windows keep their documents whole

@@ -50,6 +50,7 @@ def test_different_values_stay_different(spark):
 def test_further_formats_are_replaced_within_their_format(spark):
     # Personal data made up for this test.
     values = ["555-123-4567", "555.123.4567", "+1.555.123.4567", "1-555-123-4567", "12/31/1999", "31/12/1999", "31.12.1999", "12.31.1999", "31-12-1999",
+              "+33 6 12 34 56 78", "0171-1234567", "030 12345678", "555 123 4567", "1999/12/31",
               "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "3782 822463 10005"]
     new = replaced(spark, ["\n".join(values)])[0].split("\n")
     assert all(a != b and shape(a) == shape(b) for a, b in zip(values, new)), new
@@ -57,11 +58,13 @@ def test_further_formats_are_replaced_within_their_format(spark):
         first, second, year = map(int, re.split("[./-]", value))
         month, day = (first, second) if old.startswith("12") else (second, first)
         dt.date(year, month, day)
-    for iban in (v.replace(" ", "") for v in new[9:11]):
+    for iban in (v.replace(" ", "") for v in new[14:16]):
         assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
-    assert [v[:2] for v in new[9:11]] == ["DE", "GB"]
-    digits = [int(d) for d in new[11] if d.isdigit()][::-1]
+    assert [v[:2] for v in new[14:16]] == ["DE", "GB"]
+    digits = [int(d) for d in new[16] if d.isdigit()][::-1]
     assert sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
+    name, domain = replaced(spark, ["andré.k@example.org"])[0].split("@")
+    assert domain == "example.org" and name[4:6] == "é." and name[:4] != "andr"
     stamp, day = replaced(spark, ["1999-12-31T23:59:58Z", "1999-12-31"])
     assert stamp == day + "T23:59:58Z" and day != "1999-12-31"
     same = ["31.02.1999", "13/13/1999", "DE00370400440532013000", "version 1.12.2019.4"]
