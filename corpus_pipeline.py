@@ -8,10 +8,9 @@ most. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldflow.jobs import table
-from fieldflow.llm import jobs, packing, pseudonyms
+from fieldflow.llm import jobs, packing
 from fieldflow.llm.common import materialize
 
 
@@ -26,11 +25,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal values by pseudonyms; a changed text's length is counted anew."""
-    before = docs.withColumn("_before", F.col("text"))
-    after = pseudonyms.pseudonymize(before, jobs.PSEUDONYM_KEY)
-    length = F.when(F.col("text") != F.col("_before"), F.length("text")).otherwise(F.col("n_chars"))
-    return after.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).drop("_before")
+    """Replace personal values by pseudonyms."""
+    return jobs.replace_personal_data(docs, jobs.pseudonym_key(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
