@@ -122,10 +122,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    rows, key = _numbered(docs)
-    own = rows.select(F.col(key).alias("row"), "doc_id").join(labels.select("doc_id", "quality"), "doc_id")
-    judged = _judged(rows.select(F.col(key).alias("doc_id"), "text"), own.select(F.col("row").alias("doc_id"), "quality"))
-    return rows.join(judged.where("kept").select(F.col("doc_id").alias(key)), key, "left_semi").select(*_names(docs))
+    statistics = materialize(quality_rules.text_statistics(docs), "statistics")
+    return quality_rules.keep_good(docs, quality_rules.failed_rule(statistics, labels))
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +145,19 @@ def as_column(rules: list[list[Condition]]) -> Column:
     return verdict
 
 
+def _fails_base() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def failed_rule(statistics: DataFrame, labels: DataFrame) -> Column:
+    """The first rule learned from ``labels`` that a row of statistics meets, as text; null for rows that meet none."""
+    taught = (statistics.join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id").where(~_fails_base())
+              .select("doc_id", "quality", *[F.expr(e).cast("double").alias(n) for n, e in SHARES.items()])
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS).toArrow())
+    table = {name: taught[name].to_numpy().astype(float) for name in SHARES}
+    return as_column(learn_rules(table, taught["quality"].to_numpy() == 0) if len(taught) else [])
+
+
 def judge_quality(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``failed_rule`` and ``kept`` to rows of text statistics.
 
@@ -153,11 +167,19 @@ def judge_quality(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     id. Null labels and ids teach nothing; without labels only the base rule decides.
     ``statistics`` is read twice: pass a written table.
     """
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    taught = (statistics.join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id").where(~base)
-              .select("doc_id", "quality", *[F.expr(e).cast("double").alias(n) for n, e in SHARES.items()])
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS).toArrow())
-    table = {name: taught[name].to_numpy().astype(float) for name in SHARES}
-    rules = learn_rules(table, taught["quality"].to_numpy() == 0) if len(taught) else []
-    return (statistics.withColumn("base_failed", base).withColumn("failed_rule", as_column(rules))
+    return (statistics.withColumn("base_failed", _fails_base()).withColumn("failed_rule", failed_rule(statistics, labels))
             .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()))
+
+
+def keep_good(docs: DataFrame, rule: Column) -> DataFrame:
+    """The rows of ``docs`` whose text meets neither the base rule nor ``rule`` (see ``failed_rule``).
+
+    Every row is measured where it is, so no text is shuffled and ids play no part.
+    """
+    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
+    def counts(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_counts(text) for text in texts], columns=list(COUNTS))
+
+    whole = F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in docs.columns])
+    return (docs.select(whole.alias("doc"), counts("text").alias("counts")).select("doc", "counts.*")
+            .where(~_fails_base() & rule.isNull()).select("doc.*"))
