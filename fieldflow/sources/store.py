@@ -53,15 +53,14 @@ def write_store(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame([], df.schema)
 
 
-def append_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def append_partitions(df: DataFrame, path: str, keys: Sequence[str], max_records: int = 0) -> None:
     """Write ``df`` into ``path`` replacing only the partitions it holds rows for.
 
-    With a batch id as the last key, replaying a batch rewrites exactly its own
-    partitions and leaves every other batch's files alone.
+    No file gets more than ``max_records`` rows, unless that is 0.
     """
     with _many_tasks(df.sparkSession):
         (_clustered(df, keys).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_records)
          .partitionBy(*keys).parquet(path))
 
 
