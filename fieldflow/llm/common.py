@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldflow.session import work_path
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 128 << 20
 """About how much a Python worker remembers in one cache before that starts afresh. Workers live as long as the session."""
 
 
