@@ -1,6 +1,7 @@
 """Pseudonyms keep their format, link equal values and leave other text alone."""
 
 import datetime as dt
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -75,3 +76,26 @@ def test_written_dates_stay_different(spark):
     day = F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int"))
     days = spark.range(1000).select(F.explode(F.array(F.date_format(day, "MM/dd/yyyy"), F.date_format(day, "dd/MM/yyyy"))).alias("v")).distinct()
     assert days.select(pseudonym(F.col("v"), "k")).distinct().count() == days.count()
+
+
+def test_short_and_named_dates_and_network_addresses(spark):
+    # Personal data made up for this test.
+    values = ["31.12.99", "12/31/99", "31/12/99", "29.02.00", "12 March 1999", "March 12, 1999", "12 Mar 1999", "Mar 12 1999",
+              "2001:db8::8a2e:370:7334", "fe80:0:0:0:1ff:fe23:4567:890a", "5551234567", "0171234567", "123 45 6789", "j@example.org"]
+    new = replaced(spark, ["\n".join(values)])[0].split("\n")
+    assert all(a != b for a, b in zip(values, new)), new
+    assert all(shape(a) == shape(b) for a, b in zip(values[:4] + values[10:], new[:4] + new[10:])), new
+    for value, form in zip(new[:8], ["%d.%m.%y", "%m/%d/%y", "%d/%m/%y", "%d.%m.%y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d %Y"]):
+        dt.datetime.strptime(value, form)
+    day = dt.datetime.strptime(new[4], "%d %B %Y")
+    assert [dt.datetime.strptime(v, f) for v, f in zip(new[5:8], ["%B %d, %Y", "%d %b %Y", "%b %d %Y"])] == [day] * 3
+    for old, value in zip(values[8:10], new[8:10]):
+        assert ipaddress.ip_address(value) and value[:5] == old[:5] and re.sub("[0-9a-f]", "x", value) == re.sub("[0-9a-f]", "x", old)
+    same = ["31.02.99", "31 February 1999", "version 1.12.20", "10.12.14.300", "1573000000", "0.2345678901", "std::abc::def", "12:30:45", "March 2019", "in May 12 wells"]
+    assert replaced(spark, same) == same
+
+
+def test_short_dates_stay_different(spark):
+    day = F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int"))
+    days = spark.range(1000).select(F.explode(F.array(F.date_format(day, "MM/dd/yy"), F.date_format(day, "dd/MM/yy"))).alias("v")).distinct()
+    assert days.select(pseudonym(F.col("v"), "k")).distinct().count() == days.count()
