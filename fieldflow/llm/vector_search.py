@@ -1,8 +1,9 @@
 """Nearest neighbours through an inverted multi-index.
 
-Both halves of each vector are quantised on their own, so ``CENTROIDS`` centroids a half
-give ``CENTROIDS ** 2`` cells. A query visits cells in order of summed distance, taken from a heap,
-until they hold the wanted share of all vectors; these are ranked by their true distance.
+Both halves of each vector are quantised on their own, so ``n`` centroids a half give
+``n * n`` cells; ``n`` grows with the data. A query visits cells in order of summed distance, taken
+from a heap, until they hold the wanted share of all vectors; these are ranked by their true distance.
+That share is measured: clustered vectors need few cells, and those without structure most of them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from fieldflow.llm.common import materialize
 
-CENTROIDS = 16
+CENTROIDS = (16, 128)
+"""Least and most centroids a half; between them, a cell holds about ``BLOCK_VECTORS`` vectors."""
+PROBES = 500
+"""Most vectors whose neighbours tell which share of all vectors to visit."""
 FIT_ROWS = 20_000
 """Most vectors that the centroids are fitted to; they are picked by a hash of their id."""
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
@@ -64,6 +68,28 @@ def visit_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted:
     return cells
 
 
+def share_to_visit(points: np.ndarray, half: int, left: np.ndarray, right: np.ndarray, neighbours: int, recall: float) -> float:
+    """The share of all vectors that queries have to see to find ``recall`` of their neighbours.
+
+    It is measured among ``points``. A sample's neighbours lie further apart than those among
+    all vectors, so these need no larger share.
+    """
+    if len(points) <= neighbours + 1:
+        return 1.0
+    to_left, to_right = _squared(points[:, :half], left), _squared(points[:, half:], right)
+    cell = to_left.argmin(axis=1) * len(right) + to_right.argmin(axis=1)
+    sizes = np.bincount(cell, minlength=len(left) * len(right))
+    needed = []
+    for k in np.linspace(0, len(points) - 1, min(PROBES, len(points))).astype(int):
+        distance = _squared(points[k:k + 1], points)[0]
+        distance[k] = np.inf
+        order = np.argsort((to_left[k][:, None] + to_right[k]).ravel(), kind="stable")
+        seen = np.empty(len(order))
+        seen[order] = np.cumsum(sizes[order])
+        needed.append(seen[cell[np.argpartition(distance, neighbours)[:neighbours]]])
+    return float(np.quantile(needed, recall, method="higher")) / len(points)
+
+
 def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
 
@@ -90,12 +116,14 @@ def _ranked(blocks: DataFrame, dimensions: int, neighbours: int) -> DataFrame:
     return blocks.select("queries", "vectors").mapInArrow(rank, "query_id long, vec_id long, score double")
 
 
-def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, share: float = 0.7) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, recall: float = 0.97,
+           share: float | None = None) -> DataFrame:
     """The ``neighbours`` nearest rows of ``vectors`` (``vec_id``, ``embedding``) for each query row.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance
     in double precision; ties go to the smaller id. A query is no neighbour of itself. It sees the cells that
-    hold ``share`` of all vectors, and at least ten times as many as it wants; 1 makes the search exact.
+    hold ``share`` of all vectors, and at least ten times as many as it wants; 1 makes the search exact. Without
+    a ``share``, it is the one that finds ``recall`` of the neighbours within the sample that the centroids are fitted to.
     Null ids and vectors that are null, zero or have null or non-finite components take no
     part, nor do those whose length is not the usual one. Rows that repeat an id are each ranked. No usable
     rows give no result. Other columns are ignored.
@@ -111,7 +139,10 @@ def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, share: fl
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("vector").toArrow()
     points = _matrix(sample["vector"].combine_chunks(), dimensions)
     half = (dimensions + 1) // 2
-    left, right = fit_centroids(points[:, :half], CENTROIDS), fit_centroids(points[:, half:], CENTROIDS)
+    count = int(np.clip(np.sqrt(total / BLOCK_VECTORS), *CENTROIDS))
+    left, right = fit_centroids(points[:, :half], count), fit_centroids(points[:, half:], count)
+    if share is None:
+        share = share_to_visit(points, half, left, right, neighbours, recall)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

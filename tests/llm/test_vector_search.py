@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fieldflow.llm.vector_search import search, visit_cells
+from fieldflow.llm.vector_search import fit_centroids, search, share_to_visit, visit_cells
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
 
@@ -34,6 +34,16 @@ def test_finds_nearly_all_neighbours_and_ranks_them_exactly(spark):
     assert np.mean([len({v for v, _ in usual[q]} & {v for v, _ in expected[q]}) / 10 for q in expected]) >= 0.9
 
 
+def test_clustered_vectors_need_few_cells(spark):
+    rng = np.random.default_rng(5)
+    x = (rng.normal(size=(60, 16))[rng.integers(0, 60, 6000)] * 5 + rng.normal(size=(6000, 16)) * 0.3).astype(np.float32).astype(float)
+    share = share_to_visit(x, 8, fit_centroids(x[:, :8], 16), fit_centroids(x[:, 8:], 16), 10, 0.97)
+    assert share < 0.1
+    vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], SCHEMA).repartition(4)
+    found = by_query(search(vectors, F.col("vec_id") % 100 == 0, share=share).collect())
+    assert np.mean([len({v for v, _ in found[q]} & {v for v, _ in brute(x, q, 10)}) / 10 for q in range(0, 6000, 100)]) >= 0.9
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.0, 0.0], 1), (2, None, 1), (3, [1.0, None], 1), (4, [float("nan"), 1.0], 1), (5, [float("inf"), 1.0], 1),
             (6, [1.0, 1.0], 1), (7, [], 1), (8, [1.0, 2.0, 3.0], 1), (None, [1.0, 0.0], 1)]
