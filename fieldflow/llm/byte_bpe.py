@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.common import Cache
+from fieldflow.llm.common import Cache, worker_cache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Where texts are split before merging; the public vocabularies were made with it."""
@@ -93,11 +92,6 @@ class _Pieces(Cache):
         return self.keep(piece, struct.pack(f"<{len(ids)}I", *ids))
 
 
-@lru_cache(maxsize=2)
-def _pieces(rank_file: bytes) -> _Pieces:
-    return _Pieces(rank_file)
-
-
 def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every text of ``docs``.
 
@@ -108,7 +102,7 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTE
         rank_file = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged, find = _pieces(rank_file).__getitem__, regex.compile(pattern).findall
+        merged, find = worker_cache(_Pieces, rank_file).__getitem__, regex.compile(pattern).findall
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
@@ -124,7 +118,7 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         rank_file = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _pieces(rank_file).tokens.__getitem__
+        token = worker_cache(_Pieces, rank_file).tokens.__getitem__
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)

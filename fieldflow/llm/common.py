@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldflow.session import work_path
 
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 64 << 20
 """About how much a Python worker remembers in one cache before that starts afresh. Workers live as long as the session."""
 
 
@@ -32,6 +33,21 @@ class Cache(dict):
         return value
 
 
+@lru_cache(maxsize=2)
+def worker_cache(kind: type[Cache], definition: str | bytes) -> Cache:
+    """The cache of a kind that all tasks of this Python worker share."""
+    return kind(definition)
+
+
+def free_worker_memory() -> None:
+    """Give back what earlier work left in this Python worker: its caches and Arrow's spare memory.
+
+    For tasks that use no cache, as one worker runs the tasks of all jobs of a session.
+    """
+    worker_cache.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

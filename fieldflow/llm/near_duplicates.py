@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.common import materialize, small_batches, text_slices, window_hashes, word_hashes
+from fieldflow.llm.common import free_worker_memory, materialize, small_batches, text_slices, window_hashes, word_hashes
 
 HASHES = 280
 """Values of a signature. The bands share them out."""
@@ -72,6 +72,7 @@ def _banded(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shape = band_shape(percent)
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
             counts, keys, bands = [], [], []
             for text in batch.column(1):
@@ -92,6 +93,7 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     """Signature and shingle set of every text, as little-endian numbers."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = [shingle_hashes(text.as_py(), size) for text in batch.column(1)]
             signatures = [(min_hashes(s)[:COMPARED] >> np.uint32(16)).astype("<u2").tobytes() for s in sets]

@@ -11,12 +11,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldflow.llm.common import window_hashes, word_hashes
+from fieldflow.llm.common import free_worker_memory, window_hashes, word_hashes
 
 TRAINING_ROWS = 20_000
 """Most labelled rows that the rules are learned from; they are picked by a hash of their id."""
@@ -47,13 +46,18 @@ def text_counts(text: str | None) -> tuple[int, ...]:
             len(np.unique(values)))
 
 
+def _count_rows(texts: pa.Array) -> np.ndarray:
+    """One row of ``COUNTS`` for each text."""
+    return np.array([text_counts(text.as_py()) for text in texts], np.int64).reshape(-1, len(COUNTS))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``COUNTS`` of every text of ``docs``; rows with null or repeated ids stay."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
-            rows = np.array([text_counts(t.as_py()) for t in batch.column(1)], np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T)], ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, _count_rows(batch.column(1)).T)], ["doc_id", *COUNTS])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         measure, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
@@ -176,9 +180,9 @@ def keep_good(docs: DataFrame, rule: Column) -> DataFrame:
 
     Every row is measured where it is, so no text is shuffled and ids play no part.
     """
-    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
-    def counts(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_counts(text) for text in texts], columns=list(COUNTS))
+    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
+    def counts(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([*map(pa.array, _count_rows(texts).T)], [*COUNTS])
 
     whole = F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in docs.columns])
     return (docs.select(whole.alias("doc"), counts("text").alias("counts")).select("doc", "counts.*")

@@ -10,11 +10,10 @@ from __future__ import annotations
 import json
 import os
 import struct
-from functools import lru_cache
 
 import regex
 
-from fieldflow.llm.common import Cache
+from fieldflow.llm.common import Cache, worker_cache
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -24,16 +23,19 @@ def _packed(ids: list[int]) -> bytes:
 class _Parts(Cache):
     """Ids of the parts of words, encoded as they are first asked for."""
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+    def __init__(self, tokenizer):
+        from tokenizers import pre_tokenizers
 
-        self.merge = Tokenizer.from_str(definition).model.tokenize
+        self.merge = tokenizer.model.tokenize
         self.byte_names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    def __missing__(self, part: str) -> bytes:
+    def encode(self, part: str) -> bytes:
         # A byte-level vocabulary names each byte by a character; printable ASCII stands for itself.
         named = part if part.isascii() and part.isprintable() else self.byte_names(part)[0][0]
-        return self.keep(part, _packed([token.id for token in self.merge(named)]))
+        return _packed([token.id for token in self.merge(named)])
+
+    def __missing__(self, part: str) -> bytes:
+        return self.keep(part, self.encode(part))
 
 
 class _Words(Cache):
@@ -44,14 +46,15 @@ class _Words(Cache):
         from tokenizers import Tokenizer
 
         rules = json.loads(definition)
-        self.tokenizer, self.parts = Tokenizer.from_str(definition), _Parts(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.parts = _Parts(self.tokenizer)
         self.split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = [token["content"].encode() for token in rules["added_tokens"]]
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if word.isalpha():  # ASCII letters only: one part
-            found = self.parts[text]
+        if word.isalpha():  # ASCII letters only: one part, and remembered here
+            found = self.parts.get(text) or self.parts.encode(text)
         elif word[:-1].isalpha() and word[-1:] in b".,!?;:|":
             found = self.parts[text[:-1]] + self.parts[text[-1]]
         else:
@@ -66,9 +69,6 @@ class _Words(Cache):
         return b"".join(map(self.__getitem__, raw.lower().split()))  # in bytes, only ASCII letters and white space count
 
 
-_words = lru_cache(maxsize=2)(_Words)
-
-
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added.
 
@@ -85,4 +85,4 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null gives none."""
-        return [*map(_words(self.definition).encode, texts)]
+        return [*map(worker_cache(_Words, self.definition).encode, texts)]
