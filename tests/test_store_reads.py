@@ -315,3 +315,15 @@ def test_a_path_is_read_by_object_type(spark, scratch):
     assert [tuple(r) for r in rows] == [("07", 1, "w1", 2.0, 6.0)]
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [") == 2 and "PartitionFilters: []" not in plan
+
+
+def test_listings_are_never_broadcast(spark):
+    from fieldflow.plans.catalog import merged_schema
+
+    listing = spark.createDataFrame([("_pad_num=1/a.parquet", 1), ("_pad_num=2/b.parquet", 1)], "path string, length long")
+    columns = spark.createDataFrame([("_pad_num=1/a.parquet", 1, "x", "INT"), ("_pad_num=2/b.parquet", 1, "x", "DOUBLE")],
+                                    "path string, position int, column_name string, column_type string")
+    for report in (merged_schema,):
+        found = report(listing, columns)
+        assert found.count() > 0
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
