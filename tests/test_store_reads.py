@@ -318,12 +318,12 @@ def test_a_path_is_read_by_object_type(spark, scratch):
 
 
 def test_listings_are_never_broadcast(spark):
-    from fieldflow.plans.catalog import merged_schema, schema_catalog
+    from fieldflow.plans.catalog import merged_schema, schema_catalog, schema_conflicts
 
     listing = spark.createDataFrame([("_pad_num=1/a.parquet", 1), ("_pad_num=2/b.parquet", 1)], "path string, length long")
     columns = spark.createDataFrame([("_pad_num=1/a.parquet", 1, "x", "INT"), ("_pad_num=2/b.parquet", 1, "x", "DOUBLE")],
                                     "path string, position int, column_name string, column_type string")
-    for report in (merged_schema, schema_catalog):
+    for report in (merged_schema, schema_catalog, schema_conflicts):
         found = report(listing, columns)
         assert found.count() > 0
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
