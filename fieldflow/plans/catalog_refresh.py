@@ -4,6 +4,9 @@ A catalog folder holds one listing of data files per refresh, and the footer col
 files that each refresh found new. Files of a store are never rewritten in place, so what was
 read from a footer stays true: a refresh reads the footers of new files only, and the records
 of unchanged leaves are left as they are.
+
+Listings are far larger than their Parquet files, so they are joined by merging (``hint("merge")``):
+Spark would judge them by those files and copy them whole to the driver and into every task.
 """
 
 from __future__ import annotations
@@ -33,13 +36,14 @@ def leaf_changes(saved: DataFrame, current: DataFrame, columns: DataFrame) -> Da
     leaves = files.groupBy("leaf").agg(F.count_if(~F.col("was")).alias("files_added"), F.count_if(~F.col("is_now")).alias("files_removed"),
                                        *either).where("files_added + files_removed > 0")
     change = F.when(~F.col("was"), "added").when(~F.col("is_now"), "removed").otherwise("changed")
-    names = (files.join(leaves.select("leaf"), "leaf", "left_semi").join(columns.select("path", "column_name").distinct(), "path")
+    names = (files.join(leaves.select("leaf").hint("merge"), "leaf", "left_semi")
+             .join(columns.select("path", "column_name").distinct().hint("merge"), "path")
              .groupBy("leaf", "column_name").agg(*either))
     moved = names.where("was <> is_now").groupBy("leaf").agg(
         *[F.sort_array(F.collect_set(F.when(F.col(flag), F.col("column_name")))).alias(f"{name}_columns")
           for name, flag in (("new", "is_now"), ("lost", "was"))])
     none = F.array().cast("array<string>")
-    return leaves.join(moved, "leaf", "left").select(
+    return leaves.join(moved.hint("merge"), "leaf", "left").select(
         "leaf", change.alias("change"), "files_added", "files_removed", *[F.coalesce(c, none).alias(c) for c in ("new_columns", "lost_columns")])
 
 
@@ -69,7 +73,7 @@ def update_catalog(listing: DataFrame, catalog: str, read_columns: Callable[[Dat
     saved, columns = saved_catalog(spark, catalog)
     number = _refreshes(spark, catalog) + 1
     current = data_files(listing).select("path", "length", F.col("modification_time").cast("timestamp"), "leaf")
-    unseen = current.join(columns.select("path"), "path", "left_anti")
+    unseen = current.join(columns.select("path").hint("merge"), "path", "left_anti")
     (read_columns(unseen).select("path", F.col("position").cast("int"), "column_name", "column_type")
      .write.mode("overwrite").parquet(f"{catalog}/columns/{number}"))
     current.write.mode("overwrite").parquet(f"{catalog}/listings/{number}")

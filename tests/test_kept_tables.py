@@ -65,6 +65,15 @@ def test_a_refresh_reads_the_footers_of_new_files_only(spark, scratch, monkeypat
     assert (swapped["change"], swapped["files_removed"], swapped["new_columns"], swapped["lost_columns"]) == ("removed", 1, [], ["extra", "id"])
 
 
+def test_a_refresh_never_broadcasts_a_listing(spark):
+    files = "path string, length long, modification_time timestamp"
+    saved, current = (spark.createDataFrame([(f"k={k}/a.parquet", 1, None)], files) for k in (1, 2))
+    columns = spark.createDataFrame([(f"k={k}/a.parquet", f"c{k}") for k in (1, 2)], "path string, column_name string")
+    found = refresh.leaf_changes(saved, current, columns)
+    assert {(r["leaf"], r["change"], *r["new_columns"], *r["lost_columns"]) for r in found.collect()} == {("k=1", "removed", "c1"), ("k=2", "added", "c2")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_observations_equal_one_merge_of_everything(spark, scratch):
     rng, nan = random.Random(1), float("nan")
     rows = [(f"{d}-{d + 1}", rng.choice(["a", "b", None]), 10 * d + rng.randint(0, 3), rng.choice([None, 1.5, nan, -9999.0]), rng.choice([None, d]))
