@@ -57,6 +57,19 @@ def test_incremental_ingest_restarts_without_duplicates_and_archives(spark, scra
     assert read_quarantine(spark, stream).count() == 1
 
 
+def test_listing_many_landing_files_takes_few_tasks(spark, scratch):
+    # Made-up files: more than the 32 paths that Spark lists on the driver.
+    for k in range(60):
+        _write(os.path.join(scratch, "landing"), f"{1605593222 + k}.5.jsonl", ['{"omds_uid": "a"}'])
+    target = IngestTarget(os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
+    run_incremental_ingest(spark, os.path.join(scratch, "landing"), RULES, target, os.path.join(scratch, "ckpt")).awaitTermination()
+    listed = spark.read.text(os.path.join(scratch, "landing", "*.jsonl"))
+    tracker, jobs = spark.sparkContext.statusTracker(), spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    stages = [tracker.getStageInfo(s) for s in tracker.getJobInfo(max(jobs)).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert listed.count() == 60
+
+
 def test_stream_peaks_equal_batch_peaks_with_late_rows(spark, scratch):
     hour = 3_600_000
     # Made-up well rows; the last wave holds a row five days late for an early hour.
