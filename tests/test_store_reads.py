@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from fieldflow.operators.predicates import address_filter, selector_filter, time
 from fieldflow.operators.sequences import runs, with_previous
 from fieldflow.plans.models import kmeans
 from fieldflow.plans.read_store import Term, TypeStore, read_raw, read_store
-from fieldflow.sources.store import read_store_root, scan_store
+from fieldflow.sources.store import read_store_root, scan_store, write_store
 
 
 def test_collapse_merges_partial_rows(spark):
@@ -327,3 +328,27 @@ def test_listings_are_never_broadcast(spark):
         found = report(listing, columns)
         assert found.count() > 0
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_local_store_is_written_by_the_tasks_themselves(spark, tmp_path):
+    rows = [("07", "a b/c=%", 1, 1.5), ("07", None, 2, None), ("07", "", 3, 2.5), ("08", "17а", 4, 3.5), ("08", "17а", 4, 3.5)]
+    df = spark.createDataFrame(rows, "day string, pad string, _time long, p double")
+    ours, spark_written = str(tmp_path / "root" / "ours"), str(tmp_path / "plain")
+    write_store(df.withColumn("day", F.lit("old")), ours, ["day", "pad"])
+    write_store(df, ours, ["day", "pad"])
+    df.write.partitionBy("day", "pad").parquet(spark_written)
+    leaves = lambda root: {str(f.parent.relative_to(root)) for f in Path(root).rglob("*.parquet")}
+    assert leaves(ours) == leaves(spark_written)
+    # Hadoop's writer leaves a checksum beside each file, and starts processes for both.
+    assert not [f for f in Path(ours).rglob("*.parquet.crc")]
+    assert [f.name for f in (tmp_path / "root").iterdir()] == ["ours"]
+    read = lambda root: sorted(map(str, scan_store(spark, root, ["day", "pad"], "_time long, p double").collect()))
+    assert read(ours) == read(spark_written) and len(read(ours)) == 5
+
+
+def test_a_store_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "store")
+    write_store(spark.createDataFrame([("07", 1), ("08", 2)], "day string, _time long"), path, ["day"])
+    write_store(scan_store(spark, path, ["day"], "_time long").where("_time = 2"), path, ["day"])
+    assert [tuple(r) for r in scan_store(spark, path, ["day"], "_time long").collect()] == [("08", 2)]
+    assert [f.name for f in tmp_path.iterdir()] == ["store"]
