@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldflow.operators.observations import align_types, collapse_max
 from fieldflow.operators.predicates import address_filter, selector_filter, time_partition_filter
@@ -352,3 +353,21 @@ def test_a_store_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
     write_store(scan_store(spark, path, ["day"], "_time long").where("_time = 2"), path, ["day"])
     assert [tuple(r) for r in scan_store(spark, path, ["day"], "_time long").collect()] == [("08", 2)]
     assert [f.name for f in tmp_path.iterdir()] == ["store"]
+
+
+def test_a_store_of_many_leaves_reads_like_a_small_one(spark, tmp_path, monkeypatch):
+    from fieldflow.sources import store
+
+    root = str(tmp_path / "day=none" / "a b+c")
+    rows = [("07", "a b/c=%+", 1, 1.5), ("07", None, 2, None), ("08", "17а", 4, 3.5), ("08", "17а", 4, 3.5), ("09", "%41", 5, 0.5)]
+    spark.createDataFrame(rows, "day string, pad string, _time long, p double").write.partitionBy("day", "pad").parquet(root)
+    reads = lambda: [scan_store(spark, root, ["day", "pad"], *more) for more in (
+        [], ["p double, _time long"], [None, [f"{root}/day=0[78]/pad=*"]], [None, None, {"day": T.IntegerType()}])]
+    small = reads()
+    monkeypatch.setattr(store, "PARTITIONED_FILES", 2)
+    for few, many in zip(small, reads()):
+        assert many.dtypes == few.dtypes and sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+    (leaf,) = (tmp_path / "day=none" / "a b+c" / "day=09").rglob("*.parquet")
+    leaf.write_bytes(b"made up for the test: no Parquet file")
+    leaf.with_name(f".{leaf.name}.crc").unlink()
+    assert scan_store(spark, root, ["day", "pad"], "_time long").where("day = '08'").count() == 2
