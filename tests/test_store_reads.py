@@ -371,3 +371,17 @@ def test_a_store_of_many_leaves_reads_like_a_small_one(spark, tmp_path, monkeypa
     leaf.write_bytes(b"made up for the test: no Parquet file")
     leaf.with_name(f".{leaf.name}.crc").unlink()
     assert scan_store(spark, root, ["day", "pad"], "_time long").where("day = '08'").count() == 2
+
+
+def test_compaction_lists_many_leaves_in_few_tasks(spark, tmp_path):
+    from fieldflow.plans.maintenance import compact_store
+
+    setting, root = "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tmp_path / "store")
+    spark.createDataFrame([("a", 1), ("a", 2)], "k string, _time long").repartition(2).write.partitionBy("k").parquet(root)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        compact_store(spark, root, ["k"])
+        assert int(spark.conf.get(setting)) <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(setting, before)
