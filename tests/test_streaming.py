@@ -8,6 +8,7 @@ from fieldflow.operators.rules import RuleSet
 from fieldflow.plans.ingest import IngestTarget, ingest_landing, read_ingested, read_quarantine, valid_rows
 from fieldflow.plans.wells import hourly_well_peaks
 from fieldflow.sources.landing import parse_landing, read_landing_text
+from fieldflow.streaming import ingest_stream
 from fieldflow.streaming.hourly_peaks import current_peaks, run_hourly_peaks
 from fieldflow.streaming.ingest_stream import run_incremental_ingest
 
@@ -57,6 +58,27 @@ def test_incremental_ingest_restarts_without_duplicates_and_archives(spark, scra
     assert read_quarantine(spark, stream).count() == 1
 
 
+def test_new_files_are_ingested_without_reading_the_store_in_their_plan(spark, scratch, monkeypatch):
+    # Rows persisted from such a plan would be computed again after every write to the store.
+    plans, ingest_lines = [], ingest_stream.ingest_lines
+
+    def noted(lines, *args):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return ingest_lines(lines, *args)
+
+    monkeypatch.setattr(ingest_stream, "ingest_lines", noted)
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    target = IngestTarget(os.path.join(scratch, "store"), os.path.join(scratch, "quarantine"))
+    for wave in (WAVE1, WAVE2):
+        for name, lines in wave.items():
+            _write(landing, name, lines)
+        run_incremental_ingest(spark, landing, RULES, target, ckpt).awaitTermination()
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    # Another stream meets the same files again, and passes them over.
+    run_incremental_ingest(spark, landing, RULES, target, f"{ckpt}-2").awaitTermination()
+    assert len(plans) == 3 and read_ingested(spark, target, RULES).count() == 4
+
+
 def test_listing_many_landing_files_takes_few_tasks(spark, scratch):
     # Made-up files: more than the 32 paths that Spark lists on the driver.
     for k in range(60):
